@@ -38,5 +38,7 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str,
     a = (f"(sin(radians({lat2} - {lat1}) / 2) * sin(radians({lat2} - {lat1}) / 2)"
          f" + cos(radians({lat1})) * cos(radians({lat2}))"
          f" * sin(radians({lon2} - {lon1}) / 2) * sin(radians({lon2} - {lon1}) / 2))")
-    a = f"least(greatest({a}, 0.0), 1.0)"
+    # CASE, not least/greatest: those skip NULL and would turn a missing
+    # coordinate into a distance.
+    a = f"(CASE WHEN {a} > 1.0 THEN 1.0 WHEN {a} < 0.0 THEN 0.0 ELSE {a} END)"
     return f"({radius_km} * 2 * atan2(sqrt({a}), sqrt(1 - {a})))"

@@ -9,9 +9,13 @@ wire tables to plans with the library's default parameters.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.plans import cleaning, features
+from stayscope.operators import sampling
+from stayscope.plans import cleaning, features, profile, scoring, search, training
+from stayscope.session import scratch_path
+from stayscope.sources import files
 from stayscope.sources.tables import read_table
 
 
@@ -120,3 +124,150 @@ def listings_without_food_nearby(spark: SparkSession, data_dir: str) -> DataFram
 
 def neighbour_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.neighbour_prices(current_listing_table(spark, data_dir))
+
+
+def feature_table_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table over 10% Bernoulli samples (seed 0) of listings and businesses.
+
+    Incidents are not sampled and counts are not scaled back up, so counts
+    of businesses are about a tenth of the full table's.
+    """
+    listings, businesses, incidents = _inputs(spark, data_dir)
+    return features.feature_table(
+        sampling.bernoulli_sample(listings, 0.1, 0, ["id"]),
+        sampling.bernoulli_sample(businesses, 0.1, 0, ["business_id"]),
+        incidents, how="inner")
+
+
+def feature_table_hash_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table over 10% key-hash samples (seed 0) of listings and businesses."""
+    listings, businesses, incidents = _inputs(spark, data_dir)
+    return features.feature_table(
+        sampling.hash_sample(listings, "id", 0.1, seed=0),
+        sampling.hash_sample(businesses, "business_id", 0.1, seed=0),
+        incidents, how="inner")
+
+
+# ---------------------------------------------------------------- search
+
+
+def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings inside the example ranges: incidents 2000-2600, rating 4-5, reviews 90-100."""
+    return search.search_listings(feature_table(spark, data_dir))
+
+
+def batch_search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved search of the search_requests table against the feature table."""
+    return search.batch_search(feature_table(spark, data_dir),
+                               read_table(spark, data_dir, "search_requests"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.training_examples(feature_table(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.split_parts(feature_table(spark, data_dir)).select("id", "part")
+
+
+def _train(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
+    model_path = scratch_path(spark, f"{algorithm}-price-model")
+    _, metrics = training.fit_and_evaluate(feature_table(spark, data_dir), algorithm, model_path)
+    return metrics
+
+
+def train_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train(spark, data_dir, "tree")
+
+
+def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train(spark, data_dir, "linear")
+
+
+def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train(spark, data_dir, "forest")
+
+
+def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train(spark, data_dir, "boosted")
+
+
+def train_linear_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    weights = training.fit_linear_sgd(feature_table(spark, data_dir))
+    training.save_linear_weights(weights, scratch_path(spark, "linear-sgd-weights"))
+    return weights
+
+
+def compare_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.compare_models(feature_table(spark, data_dir))
+
+
+def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.feature_profile(feature_table(spark, data_dir))
+
+
+def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.feature_profile(feature_table(spark, data_dir), approximate=True)
+
+
+def sample_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.bernoulli_sample(current_listing_table(spark, data_dir), 0.1, 0, ["id"])
+
+
+def sample_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.bernoulli_sample(cleaned_businesses(spark, data_dir), 0.1, 0, ["business_id"])
+
+
+# ---------------------------------------------------------------- pricing requests
+
+
+def request_neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.request_features(read_table(spark, data_dir, "price_requests"),
+                                    *_inputs(spark, data_dir))
+
+
+def predict_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of every request from the linear model, trained, saved and loaded again."""
+    model_path = scratch_path(spark, "linear-price-model")
+    training.fit_and_evaluate(feature_table(spark, data_dir), "linear", model_path)
+    model = PipelineModel.load(model_path)
+    return scoring.predict_prices(model, request_neighbourhood_features(spark, data_dir))
+
+
+def request_neighbour_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.request_neighbour_listings(read_table(spark, data_dir, "price_requests"),
+                                              current_listing_table(spark, data_dir))
+
+
+def businesses_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.businesses_near(cleaned_businesses(spark, data_dir))
+
+
+def incidents_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.incidents_near(cleaned_incidents(spark, data_dir))
+
+
+def point_neighbourhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.point_summary(*_inputs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- text round trips
+
+
+def feature_table_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written as headerless text and read back with the line checks."""
+    path = scratch_path(spark, "feature-text")
+    files.write_feature_text(feature_table(spark, data_dir), path)
+    return files.read_feature_text(spark, path)
+
+
+def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request features computed from the three cleaned tables reloaded from TSV snapshots."""
+    folder = scratch_path(spark, "snapshots")
+    files.write_snapshots(*_inputs(spark, data_dir), folder)
+    listings, businesses, incidents = files.read_snapshots(spark, folder)
+    return scoring.request_features(read_table(spark, data_dir, "price_requests"),
+                                    listings, businesses, incidents)

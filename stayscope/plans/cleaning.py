@@ -128,13 +128,16 @@ def clean_listing_lines(lines: DataFrame) -> DataFrame:
     return clean_listings(parse_listing_lines(lines))
 
 
-def listing_line_status(lines: DataFrame) -> DataFrame:
+def listing_line_status(lines: DataFrame, one_per_line: bool = True) -> DataFrame:
     """Why each raw export line is kept ('ok') or rejected.
 
     Statuses, first match wins: empty, short, unbalanced, header,
     wrong_width, no_price, no_coordinates, ok. ``field_count`` is NULL when a
-    quote is unmatched.
+    quote is unmatched. Lines read straight from files carry no line number
+    (``line_no`` is NULL); pass ``one_per_line=False`` to keep all of them.
     """
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("long"))
     fields = listing_fields("line")
     positions = {name: pos for pos, name, _ in LISTING_FIELDS}
     price = F.get(fields, positions["price"])
@@ -148,11 +151,11 @@ def listing_line_status(lines: DataFrame) -> DataFrame:
               .when(parse_money(price).isNull(), F.lit("no_price"))
               .when(lat.isNull() | lon.isNull(), F.lit("no_coordinates"))
               .otherwise(F.lit("ok")))
-    return (lines.select(
+    report = lines.select(
         "file_name", "line_no",
         F.when(~has_unmatched_quote("line"), F.size(fields)).cast("int").alias("field_count"),
         status.alias("status"))
-        .dropDuplicates(["file_name", "line_no"]))
+    return report.dropDuplicates(["file_name", "line_no"]) if one_per_line else report
 
 
 def listing_prices(listings: DataFrame) -> DataFrame:

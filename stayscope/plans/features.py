@@ -57,8 +57,14 @@ def neighbourhood_points(businesses: DataFrame, incidents: DataFrame) -> DataFra
 def neighbourhood_totals(listings: DataFrame, businesses: DataFrame, incidents: DataFrame,
                          km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """(id, num_businesses, stars_sum, num_crimes) for listings with anything in range."""
+    return totals_from_points(listings, neighbourhood_points(businesses, incidents), km)
+
+
+def totals_from_points(listings: DataFrame, points: DataFrame,
+                       km: float = NEIGHBOURHOOD_KM) -> DataFrame:
+    """Per-listing sums of weighted points (n_businesses, stars_sum, n_crimes) within ``km``."""
     pairs = radius_join(listings.select("id", *_POINT),
-                        neighbourhood_points(businesses, incidents), km)
+                        points.select(*_POINT, "n_businesses", "stars_sum", "n_crimes"), km)
     return pairs.groupBy("id").agg(
         F.sum("n_businesses").alias("num_businesses"),
         F.sum("stars_sum").alias("stars_sum"),
@@ -73,9 +79,14 @@ def feature_table(listings: DataFrame, businesses: DataFrame, incidents: DataFra
     incident in range; ``how='left'`` keeps every listing, with zero counts
     and a NULL mean rating where nothing is in range.
     """
+    return features_from_totals(listings, neighbourhood_totals(listings, businesses, incidents, km),
+                                how)
+
+
+def features_from_totals(listings: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+    """Feature rows of listings from their (id, num_businesses, stars_sum, num_crimes) totals."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    totals = neighbourhood_totals(listings, businesses, incidents, km)
     if how == "inner":
         totals = totals.where((F.col("num_businesses") > 0) & (F.col("num_crimes") > 0))
     base = listings.select("id", "latitude", "longitude", "bathrooms", "bedrooms", "beds",

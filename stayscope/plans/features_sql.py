@@ -35,9 +35,22 @@ _FEATURE_SELECT = (
     "CAST(coalesce(ic.n, 0) AS BIGINT) AS num_crimes_in_neighborhood, CAST(l.price AS DOUBLE) AS price, "
     "bs.a AS avg_business_rating")
 
+# The inner feature table as a common table expression named ``ft``.
+FEATURE_TABLE_CTE = (f"{_INPUTS}, {_STATS}, ft AS ({_FEATURE_SELECT} "
+                     "FROM cur l JOIN bs ON bs.id = l.id JOIN ic ON ic.id = l.id)")
+
+# Complete feature rows (no NULL column) as ``cf``, before any price cap.
+COMPLETE_FEATURES_CTE = (
+    FEATURE_TABLE_CTE + ", cf AS (SELECT * FROM ft WHERE latitude IS NOT NULL AND longitude IS NOT NULL "
+    "AND bathrooms IS NOT NULL AND bedrooms IS NOT NULL AND beds IS NOT NULL "
+    "AND review_scores_rating IS NOT NULL AND review_scores_location IS NOT NULL "
+    "AND price IS NOT NULL AND avg_business_rating IS NOT NULL)")
+
 # build_feature_table: listings with at least one business and one incident within 2 km.
-FEATURE_TABLE_SQL = (f"WITH {_INPUTS}, {_STATS} {_FEATURE_SELECT} "
-                     "FROM cur l JOIN bs ON bs.id = l.id JOIN ic ON ic.id = l.id")
+FEATURE_TABLE_SQL = f"WITH {FEATURE_TABLE_CTE} SELECT * FROM ft"
+
+# feature_table_text_roundtrip: feature rows with no NULL column survive the text checks.
+FEATURE_TEXT_ROUNDTRIP_SQL = f"WITH {COMPLETE_FEATURES_CTE} SELECT * FROM cf"
 
 # build_feature_table_left: every current listing, zero counts where nothing is near.
 FEATURE_TABLE_LEFT_SQL = (f"WITH {_INPUTS}, {_STATS} {_FEATURE_SELECT} "

@@ -135,3 +135,36 @@ PRICE_REQUEST_SCHEMA = T.StructType([
     T.StructField("bathrooms", T.DoubleType()),
     T.StructField("beds", T.DoubleType()),
 ])
+
+_SPARK_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+                "string": T.StringType(), "money": T.DecimalType(12, 2)}
+
+# Cleaned listings: id, scrape date, then the kept export fields.
+CLEAN_LISTING_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("last_scraped", T.DateType())]
+    + [T.StructField(name, _SPARK_TYPES[kind]) for _, name, kind in LISTING_FIELDS[1:]])
+
+CLEAN_BUSINESS_SCHEMA = T.StructType([
+    T.StructField("business_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("categories", T.ArrayType(T.StringType())),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("review_count", T.LongType()),
+    T.StructField("stars", T.DoubleType()),
+    T.StructField("is_open", T.LongType()),
+])
+
+CLEAN_INCIDENT_SCHEMA = T.StructType([
+    T.StructField("objectid", T.LongType()),
+    T.StructField("premisetype", T.StringType()),
+    T.StructField("offence", T.StringType()),
+    T.StructField("occurrenceyear", T.IntegerType()),
+    T.StructField("occurrencemonth", T.StringType()),
+    T.StructField("mci", T.StringType()),
+    T.StructField("division", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+])
