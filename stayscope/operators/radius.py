@@ -5,8 +5,8 @@ is cut into a grid of cells at least as large as the radius, so a right point
 can only be near a left point in the left point's own cell or a neighbouring
 one. Each right row gets its one cell; each left row is replicated to the
 cells its circle can reach (3 x 3 at mid latitudes); an ordinary equi-join on
-the cell key then lets Catalyst pick a hash or sort-merge join, shuffle both
-sides by cell and run the exact haversine test on the few candidates.
+the cell key then pairs candidates, and an exact test keeps the pairs within
+the radius.
 
 The grid is latitude-banded. Rows of cells have a fixed height of the radius
 in degrees of latitude. The width of the cells of one row is chosen from the
@@ -15,8 +15,21 @@ spans more than three cells of a row. Rows whose circles reach a pole have a
 single cell, and longitudes wrap around at +-180 degrees. Every pair within
 the radius therefore meets exactly once, so no ``distinct`` is needed.
 
-Everything is a built-in column expression, so the cell assignment stays in
-whole-stage code generation.
+The exact test runs once per candidate pair, so it is kept cheap: each point
+is turned into a unit vector once, before the join, and a candidate passes
+when its chord length is within the chord of the radius, which is the same
+test as the haversine distance but needs no trigonometry per pair. The
+haversine distance itself is computed only for the pairs that pass, and only
+when the caller uses it.
+
+Join strategy: when the replicated left side is proven small (counted, up to
+a row bound) it is broadcast, and the right side is spread round-robin over
+all tasks, so neither a small input nor a dense cell limits the parallelism
+of the pair stage. Otherwise both sides are shuffled by cell and adaptive
+execution splits oversized cell partitions (skew join).
+
+Everything is a built-in column expression, so it stays in whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -31,6 +44,10 @@ from stayscope.functions.geo import EARTH_RADIUS_KM, haversine_km
 # Relative padding of cell sizes and circle spans against rounding.
 CELL_PAD = 1e-3
 
+# Largest number of replicated left rows that is broadcast to every task
+# (a few tens of bytes each).
+BROADCAST_ROWS = 2_000_000
+
 _ROW, _COL = "_cell_row", "_cell_col"
 
 
@@ -44,11 +61,13 @@ class Grid:
         self.angle = km / radius_km                      # angular radius, radians
         self.height = math.degrees(self.angle) * (1 + CELL_PAD)
         self.sin_angle = math.sin(self.angle)
+        # squared chord of the angular radius on the unit sphere
+        self.chord2 = (2 * math.sin(self.angle / 2)) ** 2
 
     def row(self, lat: Column) -> Column:
         return F.floor((lat + 90.0) / self.height)
 
-    def _half_span(self, cos_lat: Column) -> Column:
+    def half_span(self, cos_lat: Column) -> Column:
         """Widest longitude offset (degrees) of a circle at a latitude, padded."""
         span = F.when(cos_lat <= self.sin_angle, F.lit(180.0)).otherwise(
             F.degrees(F.asin(F.lit(self.sin_angle) / cos_lat)))
@@ -59,32 +78,39 @@ class Grid:
         low_edge = (row - 1) * self.height - 90.0
         high_edge = (row + 2) * self.height - 90.0
         top = F.least(F.greatest(F.abs(low_edge), F.abs(high_edge)), F.lit(90.0))
-        span = self._half_span(F.cos(F.radians(top)))
+        span = self.half_span(F.cos(F.radians(top)))
         return F.greatest(F.floor(F.lit(360.0) / (span * (1 + CELL_PAD))), F.lit(1)).cast("long")
 
-    def home_cell(self, lat: Column, lon: Column) -> tuple[Column, Column]:
-        """The one cell a point lies in."""
-        row = self.row(lat)
-        n = self.cells_in_row(row)
-        col = F.pmod(F.floor((lon + 180.0) / (F.lit(360.0) / n)), n)
-        return row, col
-
-    def reach_cells(self, lat: Column, lon: Column) -> Column:
-        """Array of (row, col) structs of every cell the circle around a point can reach."""
-        row = self.row(lat)
-        half = self._half_span(F.cos(F.radians(lat)))
+    def home_cell(self, df: DataFrame, lat: str, lon: str) -> DataFrame:
+        """``df`` with the (row, col) cell each point lies in."""
+        with_row = df.withColumn(_ROW, self.row(F.col(lat)))
+        with_n = with_row.withColumn("_n", self.cells_in_row(F.col(_ROW)))
+        col = F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n"))
+        return with_n.withColumn(_COL, col).drop("_n")
+
+    def reach_cells(self, df: DataFrame, lat: str, lon: str) -> DataFrame:
+        """``df`` with one row per cell the circle around each point can reach."""
+        staged = df.withColumns({
+            "_row0": self.row(F.col(lat)),
+            "_half": self.half_span(F.cos(F.radians(F.col(lat)))),
+        })
         per_row = []
-        for dy in (-1, 0, 1):
-            r = row + dy
-            n = self.cells_in_row(r)
-            width = F.lit(360.0) / n
-            lo = F.floor((lon - half + 180.0) / width)
-            hi = F.floor((lon + half + 180.0) / width)
-            every = (hi - lo + 1) >= n
-            start = F.when(every, F.lit(0).cast("long")).otherwise(lo)
-            stop = F.when(every, n - 1).otherwise(hi)
-            per_row.append(F.transform(F.sequence(start, stop), _cell_of(r, n)))
-        return F.flatten(F.array(*per_row))
+        for i, dy in enumerate((-1, 0, 1)):
+            r, n = F.col("_row0") + dy, f"_n{i}"
+            staged = staged.withColumn(n, self.cells_in_row(r))
+            width = F.lit(360.0) / F.col(n)
+            lo = F.floor((F.col(lon) - F.col("_half") + 180.0) / width)
+            hi = F.floor((F.col(lon) + F.col("_half") + 180.0) / width)
+            staged = staged.withColumns({f"_lo{i}": lo, f"_hi{i}": hi})
+            every = (F.col(f"_hi{i}") - F.col(f"_lo{i}") + 1) >= F.col(n)
+            start = F.when(every, F.lit(0).cast("long")).otherwise(F.col(f"_lo{i}"))
+            stop = F.when(every, F.col(n) - 1).otherwise(F.col(f"_hi{i}"))
+            per_row.append(F.transform(F.sequence(start, stop), _cell_of(r, F.col(n))))
+        exploded = staged.withColumn("_cell", F.explode(F.flatten(F.array(*per_row))))
+        helpers = ["_row0", "_half", "_cell"] + [f"_{k}{i}" for k in ("n", "lo", "hi")
+                                                  for i in range(3)]
+        return (exploded.withColumns({_ROW: F.col(f"_cell.{_ROW}"), _COL: F.col(f"_cell.{_COL}")})
+                .drop(*helpers))
 
 
 def _cell_of(row: Column, n: Column):
@@ -98,17 +124,34 @@ def _usable(lat: Column, lon: Column) -> Column:
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
+def _unit_vector(prefix: str, lat: str, lon: str) -> dict[str, Column]:
+    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
+    return {f"{prefix}x": F.cos(phi) * F.cos(lam), f"{prefix}y": F.cos(phi) * F.sin(lam),
+            f"{prefix}z": F.sin(phi)}
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def radius_join(left: DataFrame, right: DataFrame, km: float, *,
                 left_lat: str = "latitude", left_lon: str = "longitude",
                 right_lat: str = "latitude", right_lon: str = "longitude",
                 distance_col: str = "distance_km",
-                radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+                radius_km: float = EARTH_RADIUS_KM,
+                broadcast_rows: int | None = BROADCAST_ROWS) -> DataFrame:
     """Inner join of every left row with every right row within ``km``.
 
     The output has the left columns without the left coordinates, the right
     columns without the right coordinates, and ``distance_col``. Column names
     other than the coordinates must not clash between the sides. Rows with a
-    NULL or NaN coordinate have no partner.
+    NULL or NaN coordinate have no partner. ``left`` must be a static
+    DataFrame; ``right`` may be a stream.
+
+    ``broadcast_rows`` bounds the replicated left side that may be broadcast;
+    its size is counted first. ``None`` never broadcasts.
     """
     grid = Grid(km, radius_km)
     l_payload = [c for c in left.columns if c not in (left_lat, left_lon)]
@@ -117,23 +160,31 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
     if clash:
         raise ValueError(f"columns on both sides of the radius join: {sorted(clash)}")
 
-    llat, llon = F.col(left_lat), F.col(left_lon)
-    l_cells = (left.where(_usable(llat, llon))
-               .select(*l_payload, llat.alias("_llat"), llon.alias("_llon"),
-                       F.explode(grid.reach_cells(llat, llon)).alias("_cell"))
-               .select(*l_payload, "_llat", "_llon",
-                       F.col(f"_cell.{_ROW}").alias(_ROW), F.col(f"_cell.{_COL}").alias(_COL)))
-
-    rlat, rlon = F.col(right_lat), F.col(right_lon)
-    row, col = grid.home_cell(rlat, rlon)
-    r_cells = (right.where(_usable(rlat, rlon))
-               .select(*r_payload, rlat.alias("_rlat"), rlon.alias("_rlon"),
-                       row.alias(_ROW), col.alias(_COL)))
-
+    l_points = (left.where(_usable(F.col(left_lat), F.col(left_lon)))
+                .select(*l_payload, F.col(left_lat).alias("_llat"),
+                        F.col(left_lon).alias("_llon")))
+    l_cells = grid.reach_cells(l_points, "_llat", "_llon").withColumns(
+        _unit_vector("_l", "_llat", "_llon"))
+
+    r_points = (right.where(_usable(F.col(right_lat), F.col(right_lon)))
+                .select(*r_payload, F.col(right_lat).alias("_rlat"),
+                        F.col(right_lon).alias("_rlon")))
+    r_cells = grid.home_cell(r_points, "_rlat", "_rlon").withColumns(
+        _unit_vector("_r", "_rlat", "_rlon"))
+
+    small = (broadcast_rows is not None
+             and l_cells.limit(broadcast_rows + 1).count() <= broadcast_rows)
+    if small:
+        spread = r_cells.repartition(_shuffle_partitions(r_cells))
+        joined = spread.join(F.broadcast(l_cells), on=[_ROW, _COL], how="inner")
+    else:
+        joined = l_cells.join(r_cells, on=[_ROW, _COL], how="inner")
+
+    chord2 = ((F.col("_lx") - F.col("_rx")) ** 2 + (F.col("_ly") - F.col("_ry")) ** 2
+              + (F.col("_lz") - F.col("_rz")) ** 2)
     distance = haversine_km("_llat", "_llon", "_rlat", "_rlon", radius_km)
-    return (l_cells.join(r_cells, on=[_ROW, _COL], how="inner")
-            .select(*l_payload, *r_payload, distance.alias(distance_col))
-            .where(F.col(distance_col) <= km))
+    return (joined.where(chord2 <= grid.chord2)
+            .select(*l_payload, *r_payload, distance.alias(distance_col)))
 
 
 def within_of_point(df: DataFrame, lat: float, lon: float, km: float, *,
