@@ -52,16 +52,17 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     """Incident CSV with a header under a declared schema.
 
     A header line repeated inside a file (files concatenated without
-    stripping headers) is recognised by its first field and dropped.
+    stripping headers) parses into a row whose text columns hold their own
+    names; such rows are dropped.
     """
-    schema = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("_raw", T.StringType())])
-    df = (spark.read.schema(schema)
-          .option("header", "true").option("escape", '"')
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
+    df = (spark.read.schema(INCIDENT_SCHEMA)
+          .option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
           .csv(path))
-    first = INCIDENT_SCHEMA.fields[0].name
-    return (df.where(F.col("_raw").isNull() | ~F.col("_raw").startswith(first + ","))
-            .drop("_raw"))
+    text_columns = [f.name for f in INCIDENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    header_like = F.lit(True)
+    for name in text_columns[:3]:
+        header_like = header_like & F.col(name).eqNullSafe(F.lit(name))
+    return df.where(~header_like)
 
 
 # ---------------------------------------------------------------- feature table as text
