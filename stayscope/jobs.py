@@ -27,7 +27,8 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.current_listings(cleaned_listings(spark, data_dir))
+    listings = read_table(spark, data_dir, "listings")
+    return cleaning.current_listings(cleaning.clean_listings(listings, one_per_scrape=False))
 
 
 def cleaned_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,12 +39,13 @@ _SCRAPE_DATE = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 # ---------------------------------------------------------------- listings
 
 
-def clean_listings(listings: DataFrame) -> DataFrame:
+def clean_listings(listings: DataFrame, one_per_scrape: bool = True) -> DataFrame:
     """Listings with a usable price and coordinates, one row per (id, last_scraped).
 
     Money columns become ``decimal(12,2)`` (NULL when not a plain amount), a
     missing ``reviews_per_month`` becomes 0 and every other column is kept as
-    given. Rows are not merged across scrapes.
+    given. Rows are not merged across scrapes. ``one_per_scrape=False`` skips
+    the de-duplication, for callers that keep one row per id anyway.
     """
     columns = []
     for name in CLEAN_LISTING_COLUMNS:
@@ -57,7 +58,7 @@ def clean_listings(listings: DataFrame) -> DataFrame:
     cleaned = (listings.select(*columns)
                .where(F.col("price").isNotNull()
                       & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
-    return cleaned.dropDuplicates(["id", "last_scraped"])
+    return cleaned.dropDuplicates(["id", "last_scraped"]) if one_per_scrape else cleaned
 
 
 def current_listings(cleaned: DataFrame) -> DataFrame:
@@ -65,7 +66,9 @@ def current_listings(cleaned: DataFrame) -> DataFrame:
 
     A ``row_number`` over id ordered by scrape date; Spark plans the ``= 1``
     filter as a group limit applied before the shuffle as well as after it,
-    so only one row per id and map task crosses the network.
+    so only one row per id and map task crosses the network. Rows equal in
+    (id, last_scraped) are copies, so the input need not be de-duplicated
+    first: the window keeps one of them.
     """
     newest = Window.partitionBy("id").orderBy(F.col("last_scraped").desc())
     return (cleaned.withColumn("_rank", F.row_number().over(newest))
