@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import sampling
-from stayscope.plans import cleaning, features, profile, scoring, search, training
+from stayscope.plans import cleaning, features, maps, profile, scoring, search, training
 from stayscope.session import scratch_path
 from stayscope.sources import files
 from stayscope.sources.tables import read_table
@@ -272,3 +272,18 @@ def snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     listings, businesses, incidents = files.read_snapshots(spark, folder)
     return scoring.request_features(read_table(spark, data_dir, "price_requests"),
                                     listings, businesses, incidents)
+
+
+# ---------------------------------------------------------------- maps and estimates
+
+
+def neighbourhood_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing prices, businesses and incidents per 0.01-degree cell, for a city map."""
+    return maps.price_grid(*_inputs(spark, data_dir))
+
+
+def listing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current listing's price beside the saved linear model's estimate."""
+    model_path = scratch_path(spark, "linear-price-model")
+    training.fit_and_evaluate(feature_table(spark, data_dir), "linear", model_path)
+    return scoring.listing_estimates(PipelineModel.load(model_path), *_inputs(spark, data_dir))

@@ -45,8 +45,10 @@ from stayscope.functions.geo import EARTH_RADIUS_KM, haversine_km
 CELL_PAD = 1e-3
 
 # Largest number of replicated left rows that is broadcast to every task
-# (a few tens of bytes each).
-BROADCAST_ROWS = 2_000_000
+# (a few tens of bytes each). The session setting BROADCAST_ROWS_CONF
+# overrides it; 0 never broadcasts.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_CONF = "stayscope.radius.broadcastRows"
 
 _ROW, _COL = "_cell_row", "_cell_col"
 
@@ -141,7 +143,7 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
                 right_lat: str = "latitude", right_lon: str = "longitude",
                 distance_col: str = "distance_km",
                 radius_km: float = EARTH_RADIUS_KM,
-                broadcast_rows: int | None = BROADCAST_ROWS) -> DataFrame:
+                broadcast_rows: int | None = None) -> DataFrame:
     """Inner join of every left row with every right row within ``km``.
 
     The output has the left columns without the left coordinates, the right
@@ -151,8 +153,12 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
     DataFrame; ``right`` may be a stream.
 
     ``broadcast_rows`` bounds the replicated left side that may be broadcast;
-    its size is counted first. ``None`` never broadcasts.
+    its size is counted first. ``None`` takes the session setting
+    ``stayscope.radius.broadcastRows`` (default ``BROADCAST_ROWS``); 0 never
+    broadcasts.
     """
+    if broadcast_rows is None:
+        broadcast_rows = int(left.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)))
     grid = Grid(km, radius_km)
     l_payload = [c for c in left.columns if c not in (left_lat, left_lon)]
     r_payload = [c for c in right.columns if c not in (right_lat, right_lon)]
@@ -172,8 +178,7 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
     r_cells = grid.home_cell(r_points, "_rlat", "_rlon").withColumns(
         _unit_vector("_r", "_rlat", "_rlon"))
 
-    small = (broadcast_rows is not None
-             and l_cells.limit(broadcast_rows + 1).count() <= broadcast_rows)
+    small = broadcast_rows > 0 and l_cells.limit(broadcast_rows + 1).count() <= broadcast_rows
     if small:
         spread = r_cells.repartition(_shuffle_partitions(r_cells))
         joined = spread.join(F.broadcast(l_cells), on=[_ROW, _COL], how="inner")

@@ -52,6 +52,7 @@ CASES = [
     (jobs.incidents_near_point, scoring_sql.INCIDENTS_NEAR_POINT_SQL),
     (jobs.point_neighbourhood_summary, scoring_sql.POINT_SUMMARY_SQL),
     (jobs.snapshot_roundtrip, scoring_sql.REQUEST_FEATURES_SQL),
+    (jobs.neighbourhood_price_grid, scoring_sql.PRICE_GRID_SQL),
     (stream_jobs.stream_clean_incidents, cleaning_sql.CLEAN_INCIDENTS_SQL),
     (stream_jobs.stream_incident_counts, features_sql.INCIDENT_COUNTS_SQL),
     (stream_jobs.stream_listing_lines, cleaning_sql.CLEAN_LISTING_LINES_SQL),
@@ -80,3 +81,22 @@ def test_job_matches_reference_sql(spark, data_root, connections, sample, job, s
 def test_refresh_matches_feature_table(spark, data_root, connections, sample):
     result = stream_jobs.refresh_feature_table(spark, os.path.join(data_root, sample))
     assert_same_rows(result, connections[sample], features_sql.FEATURE_TABLE_SQL, tol=1e-9)
+
+
+SHUFFLED = [
+    (jobs.feature_table, features_sql.FEATURE_TABLE_SQL),
+    (jobs.listing_incident_pairs, features_sql.LISTING_INCIDENT_PAIRS_SQL),
+    (jobs.request_neighbourhood_features, scoring_sql.REQUEST_FEATURES_SQL),
+    (jobs.neighbour_price_means, features_sql.NEIGHBOUR_PRICE_MEANS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", SHUFFLED, ids=[job.__name__ for job, _ in SHUFFLED])
+def test_shuffled_radius_join_matches_reference_sql(spark, data_root, connections, job, sql):
+    """The same jobs with broadcasting off: both sides shuffled by grid cell."""
+    spark.conf.set("stayscope.radius.broadcastRows", "0")
+    try:
+        result = job(spark, os.path.join(data_root, "sf0.01"))
+        assert_same_rows(result, connections["sf0.01"], sql, tol=1e-9)
+    finally:
+        spark.conf.unset("stayscope.radius.broadcastRows")

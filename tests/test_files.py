@@ -51,6 +51,7 @@ def test_listing_files_read_and_clean(spark, tmp_path):
 
 
 def test_business_json_with_declared_schema(spark, tmp_path):
+    # made-up business records
     rows = [
         {"business_id": "a" * 22, "name": "Cafe", "address": "", "city": "Toronto", "state": "ON",
          "postal_code": "M5V", "latitude": 43.65, "longitude": -79.38, "stars": 4.5,

@@ -105,3 +105,33 @@ def test_prediction_nulls_and_scores(spark, small_dir, tmp_path):
         assert (r["predicted_price"] is None) == missing
         if not missing:
             assert np.isfinite(r["predicted_price"])
+
+
+def test_listing_estimates_follow_the_linear_model(spark, small_dir, tmp_path):
+    """Estimates equal the saved weights applied to features computed independently."""
+    from stayscope.plans.scoring_sql import REQUEST_FEATURES_SQL
+    from tests.frames import duck_connection
+
+    path = str(tmp_path / "linear")
+    inputs = jobs._inputs(spark, small_dir)
+    training.fit_and_evaluate(jobs.feature_table(spark, small_dir), "linear", path)
+    model = PipelineModel.load(path)
+    weights = model.stages[-1].coefficients.toArray()
+    estimates = {r["id"]: r for r in scoring.listing_estimates(model, *inputs).collect()}
+
+    con = duck_connection(small_dir)
+    # the same features by brute force, with current listings standing in for requests
+    sql = REQUEST_FEATURES_SQL.replace(
+        "req AS (SELECT * FROM price_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)",
+        "req AS (SELECT id AS request_id, latitude, longitude, bedrooms, bathrooms, beds FROM cur)")
+    rows = con.sql(sql).fetchall()
+    assert len(rows) == len(estimates)
+    for request_id, *values in rows:
+        got = estimates[request_id]["estimated_price"]
+        if any(v is None for v in values):
+            assert got is None
+            continue
+        scaled = np.array(values, dtype=float) / np.array(training.FEATURE_DIVISORS)
+        assert got == pytest.approx(float(scaled @ weights), rel=1e-9, abs=1e-9)
+        assert estimates[request_id]["price_gap"] == pytest.approx(
+            estimates[request_id]["price"] - got, rel=1e-9, abs=1e-9)
