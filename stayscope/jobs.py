@@ -44,7 +44,9 @@ def cleaned_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.listing_line_status(read_table(spark, data_dir, "listing_lines"))
+    # the raw line table holds each (file_name, line_no) once, so no de-duplication shuffle
+    return cleaning.listing_line_status(read_table(spark, data_dir, "listing_lines"),
+                                        one_per_line=False)
 
 
 def listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,15 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
 
 
-def read_business_json(spark: SparkSession, path: str) -> DataFrame:
-    """Business JSON lines under a declared schema; unknown keys are ignored."""
-    return spark.read.schema(BUSINESS_SCHEMA).json(path)
+def read_business_json(spark: SparkSession, path: str,
+                       schema: T.StructType | None = BUSINESS_SCHEMA) -> DataFrame:
+    """Business JSON lines under a declared schema; unknown keys are ignored.
+
+    ``schema=None`` infers the schema instead, which costs one extra pass
+    over the files.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.json(path)
 
 
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -66,6 +66,8 @@ def test_business_json_with_declared_schema(spark, tmp_path):
     path = tmp_path / "business.json"
     path.write_text("\n".join(json.dumps(r) for r in rows))
     df = files.read_business_json(spark, str(path))
+    inferred = files.read_business_json(spark, str(path), schema=None)
+    assert "hours" in inferred.columns and inferred.count() == 3
     kept = cleaning.clean_businesses(df).collect()
     assert [r["business_id"] for r in kept] == ["a" * 22]
     assert kept[0]["city"] == "TNT" and kept[0]["categories"] == ["Cafes", "Coffee & Tea"]
