@@ -237,7 +237,8 @@ def predict_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_path(spark, "linear-price-model")
     training.fit_and_evaluate(feature_table(spark, data_dir), "linear", model_path)
     model = PipelineModel.load(model_path)
-    return scoring.predict_prices(model, request_neighbourhood_features(spark, data_dir))
+    return scoring.price_requests(model, read_table(spark, data_dir, "price_requests"),
+                                  *_inputs(spark, data_dir))
 
 
 def request_neighbour_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ whole radius join; instead the job keeps a small set of state tables and
 touches only what a batch changes:
 
 * ``listings``  current listings (newest usable scrape per id);
-* ``points``    incident counts per distinct point, over every report seen;
+* ``totals``    per current listing: business count, star sum, incident count;
 * ``seen``      objectids already counted (repeats across batches add nothing);
-* ``totals``    per current listing: business count, star sum, incident count.
+* ``points``    incident counts per distinct point.
 
 A scrape batch re-derives the totals of the listings it changed (new, or
 moved to a newer scrape) from the static business points and the incident
@@ -16,11 +16,14 @@ points. An incident batch adds the counts of its new distinct points to the
 listings within range. The feature table is the totals joined to the current
 listings, keeping listings with both counts above zero.
 
-Every step writes a new version of the state under ``root/step=<n>`` and then
-appends one row to ``root/log``; reading state always goes through the log,
-so a step that stopped half way is simply redone on restart, and a batch key
-already in the log is skipped. Reading each version back from storage also
-cuts the lineage between steps.
+Incident-sized state is append-only: an incident batch writes only its new
+objectids and its new point counts, under ``<table>/step=<n>``, so a batch
+costs what the batch holds rather than what all earlier batches held.
+Listing-sized state (``listings``, ``totals``) is rewritten by the steps
+that change it. Each step then appends one row to ``root/log`` naming the
+tables it wrote; reads only see steps in the log, so a step that stopped
+half way is simply redone on restart, and a batch key already in the log is
+skipped. Reading state back from storage also cuts the lineage between steps.
 """
 
 from __future__ import annotations
@@ -39,10 +42,20 @@ from stayscope.plans.features import (
 )
 
 _POINT = ["latitude", "longitude"]
-_STATE = ("listings", "points", "seen", "totals")
 _LISTING_COLUMNS = ("id", "last_scraped", "latitude", "longitude", "bathrooms", "bedrooms", "beds",
                     "review_scores_rating", "review_scores_location", "price")
 
+# Schemas of the state tables; whole tables are rewritten, appended ones grow by step.
+_SCHEMAS = {
+    "listings": "id bigint, last_scraped date, latitude double, longitude double, "
+                "bathrooms double, bedrooms double, beds double, review_scores_rating double, "
+                "review_scores_location double, price decimal(12,2)",
+    "totals": "id bigint, num_businesses bigint, stars_sum double, num_crimes bigint",
+    "seen": "objectid bigint",
+    "points": "latitude double, longitude double, n_crimes bigint",
+}
+_APPENDED = ("seen", "points")
+
 
 class FeatureRefresh:
     """Incremental maintenance of current listings and the feature table under ``root``."""
@@ -55,52 +68,50 @@ class FeatureRefresh:
         points = business_points(businesses)
         self.business_points = points.select(
             *_POINT, "n_businesses", "stars_sum", F.lit(0).cast("long").alias("n_crimes"))
-        self._steps = self._read_log()
+        self._log = self._read_log()
 
     # ------------------------------------------------------------ log and state
 
-    def _read_log(self) -> dict[str, int]:
-        """Batch key -> step of every committed step (one small row per batch)."""
+    def _read_log(self) -> dict[str, tuple[int, tuple[str, ...]]]:
+        """Batch key -> (step, tables written) of every committed step."""
         try:
             rows = self.spark.read.parquet(f"{self.root}/log").collect()
         except AnalysisException:
             return {}
-        return {r["batch"]: r["step"] for r in rows}
+        return {r["batch"]: (r["step"], tuple(r["tables"].split(","))) for r in rows}
 
     def last_step(self) -> int:
-        return max(self._steps.values(), default=-1)
+        return max((step for step, _ in self._log.values()), default=-1)
 
     def done(self, batch_key: str) -> bool:
-        return batch_key in self._steps
-
-    def state(self, name: str) -> DataFrame | None:
-        step = self.last_step()
-        if step < 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/step={step}/{name}")
+        return batch_key in self._log
+
+    def _steps_writing(self, name: str) -> list[int]:
+        return sorted(step for step, tables in self._log.values() if name in tables)
+
+    def state(self, name: str) -> DataFrame:
+        """The committed content of one state table."""
+        steps = self._steps_writing(name)
+        if not steps:
+            return self.spark.createDataFrame([], _SCHEMAS[name])
+        if name not in _APPENDED:
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(
+                f"{self.root}/{name}/step={steps[-1]}")
+        parts = (self.spark.read.schema(_SCHEMAS[name] + ", step int")
+                 .parquet(f"{self.root}/{name}")
+                 .where(F.col("step").isin(steps)).drop("step"))
+        if name == "points":
+            return parts.groupBy(*_POINT).agg(F.sum("n_crimes").cast("long").alias("n_crimes"))
+        return parts
 
     def _commit(self, batch_key: str, tables: dict[str, DataFrame]) -> None:
         step = self.last_step() + 1
-        for name in _STATE:
-            tables[name].write.mode("overwrite").parquet(f"{self.root}/step={step}/{name}")
-        entry = self.spark.createDataFrame([(step, batch_key)], "step int, batch string")
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
+        entry = self.spark.createDataFrame([(step, batch_key, ",".join(tables))],
+                                           "step int, batch string, tables string")
         entry.write.mode("append").parquet(f"{self.root}/log")
-        self._steps[batch_key] = step
-
-    def _current(self) -> dict[str, DataFrame]:
-        if self.last_step() >= 0:
-            return {name: self.state(name) for name in _STATE}
-        empty = self.spark.createDataFrame
-        return {
-            "listings": empty([], "id bigint, last_scraped date, latitude double, longitude double, "
-                                  "bathrooms double, bedrooms double, beds double, "
-                                  "review_scores_rating double, review_scores_location double, "
-                                  "price decimal(12,2)"),
-            "points": empty([], "latitude double, longitude double, n_crimes bigint"),
-            "seen": empty([], "objectid bigint"),
-            "totals": empty([], "id bigint, num_businesses bigint, stars_sum double, "
-                                "num_crimes bigint"),
-        }
+        self._log[batch_key] = (step, tuple(tables))
 
     # ------------------------------------------------------------ batches
 
@@ -108,57 +119,51 @@ class FeatureRefresh:
         """Merge cleaned scrapes; returns False when the batch was already applied."""
         if self.done(batch_key):
             return False
-        state = self._current()
-        standing = state["listings"]
+        standing = self.state("listings")
         merged = cleaning.upsert_newest(standing, cleaned_scrapes.select(*_LISTING_COLUMNS))
         changed = merged.join(standing.select("id", "last_scraped"), ["id", "last_scraped"],
                               "left_anti")
-        incident_pts = state["points"].select(
+        incident_pts = self.state("points").select(
             *_POINT, F.lit(0).cast("long").alias("n_businesses"),
             F.lit(None).cast("double").alias("stars_sum"), "n_crimes")
         fresh = totals_from_points(changed, self.business_points.unionByName(incident_pts), self.km)
         fresh = (changed.select("id").join(fresh, "id", "left")
-                 .select("id", F.coalesce("num_businesses", F.lit(0)).cast("long").alias("num_businesses"),
+                 .select("id",
+                         F.coalesce("num_businesses", F.lit(0)).cast("long").alias("num_businesses"),
                          "stars_sum",
                          F.coalesce("num_crimes", F.lit(0)).cast("long").alias("num_crimes")))
-        totals = state["totals"].join(changed.select("id"), "id", "left_anti").unionByName(fresh)
-        self._commit(batch_key, {"listings": merged, "points": state["points"],
-                                 "seen": state["seen"], "totals": totals})
+        totals = self.state("totals").join(changed.select("id"), "id", "left_anti").unionByName(fresh)
+        self._commit(batch_key, {"listings": merged, "totals": totals})
         return True
 
     def add_incidents(self, batch_key: str, reports: DataFrame) -> bool:
         """Count new incident reports; returns False when the batch was already applied."""
         if self.done(batch_key):
             return False
-        state = self._current()
         new = (cleaning.clean_incidents(reports).select("objectid", *_POINT)
-               .join(state["seen"], "objectid", "left_anti"))
+               .join(self.state("seen"), "objectid", "left_anti"))
         delta_points = incident_points(new)
         delta = totals_from_points(
-            state["listings"],
+            self.state("listings"),
             delta_points.select(*_POINT, F.lit(0).cast("long").alias("n_businesses"),
                                 F.lit(None).cast("double").alias("stars_sum"), "n_crimes"),
             self.km).select("id", F.col("num_crimes").alias("added"))
-        totals = (state["totals"].join(delta, "id", "left")
+        totals = (self.state("totals").join(delta, "id", "left")
                   .select("id", "num_businesses", "stars_sum",
                           (F.col("num_crimes") + F.coalesce("added", F.lit(0))).cast("long")
                           .alias("num_crimes")))
-        points = (state["points"].unionByName(delta_points)
-                  .groupBy(*_POINT).agg(F.sum("n_crimes").cast("long").alias("n_crimes")))
-        seen = state["seen"].unionByName(new.select("objectid"))
-        self._commit(batch_key, {"listings": state["listings"], "points": points,
-                                 "seen": seen, "totals": totals})
+        self._commit(batch_key, {"seen": new.select("objectid"), "points": delta_points,
+                                 "totals": totals})
         return True
 
     # ------------------------------------------------------------ results
 
     def current_listings(self) -> DataFrame:
-        return self._current()["listings"]
+        return self.state("listings")
 
     def feature_table(self) -> DataFrame:
         """The inner feature table of the current state."""
-        state = self._current()
-        return features_from_totals(state["listings"], state["totals"], how="inner")
+        return features_from_totals(self.state("listings"), self.state("totals"), how="inner")
 
 
 def upsert_deliveries(spark: SparkSession, root: str, deliveries: list[tuple[str, DataFrame]]
