@@ -120,6 +120,11 @@ def incident_counts_by_year_per_listing(spark: SparkSession, data_dir: str) -> D
                                        cleaned_incidents(spark, data_dir), "occurrenceyear")
 
 
+def incident_trend_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing and occurrence year: incidents within 2 km and the change on the year before."""
+    return features.incident_trend(incident_counts_by_year_per_listing(spark, data_dir))
+
+
 def listings_without_food_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.listings_without_businesses(current_listing_table(spark, data_dir),
                                                 cleaned_businesses(spark, data_dir))

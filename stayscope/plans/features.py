@@ -15,7 +15,7 @@ neighbourhood feature at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import NEIGHBOURHOOD_KM
@@ -166,6 +166,23 @@ def incident_counts_by(listings: DataFrame, incidents: DataFrame, by: str,
     return pairs.groupBy("id", by).agg(F.sum("n_crimes").cast("long").alias("num_crimes"))
 
 
+def incident_trend(by_year: DataFrame) -> DataFrame:
+    """Year-over-year change of per-listing incident counts.
+
+    Input: (id, occurrenceyear, num_crimes) for years with any incident.
+    Output adds ``previous_year_crimes`` (the count of the calendar year
+    before, 0 when that year had none) and ``change``. A window over each
+    listing's few years does it without another join.
+    """
+    ordered = Window.partitionBy("id").orderBy("occurrenceyear")
+    before_year = F.lag("occurrenceyear").over(ordered)
+    before_count = F.lag("num_crimes").over(ordered)
+    previous = F.when(before_year == F.col("occurrenceyear") - 1, before_count) \
+        .otherwise(F.lit(0)).cast("long")
+    return (by_year.withColumn("previous_year_crimes", previous)
+            .withColumn("change", F.col("num_crimes") - F.col("previous_year_crimes")))
+
+
 def listings_without_businesses(listings: DataFrame, businesses: DataFrame,
                                 km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """Listings with no business within ``km`` (those the inner table loses)."""

@@ -113,3 +113,11 @@ NEIGHBOUR_PRICE_MEANS_SQL = (
     f"FROM cur l JOIN cur o ON o.id <> l.id AND {_near('l', 'o')} GROUP BY l.id) "
     "SELECT l.id, CAST(coalesce(nb.n, 0) AS BIGINT) AS num_neighbours, nb.m AS mean_neighbour_price "
     "FROM cur l LEFT JOIN nb ON nb.id = l.id")
+
+# incident_trend_per_listing: yearly counts within 2 km and the change on the calendar year before.
+INCIDENT_TREND_SQL = (
+    f"WITH {_INPUTS}, y AS (SELECT l.id, i.occurrenceyear, CAST(count(*) AS BIGINT) AS num_crimes "
+    f"FROM cur l JOIN clean_i i ON {_near('l', 'i')} GROUP BY l.id, i.occurrenceyear) "
+    "SELECT a.id, a.occurrenceyear, a.num_crimes, CAST(coalesce(b.num_crimes, 0) AS BIGINT) "
+    "AS previous_year_crimes, a.num_crimes - coalesce(b.num_crimes, 0) AS change FROM y a "
+    "LEFT JOIN y b ON b.id = a.id AND b.occurrenceyear = a.occurrenceyear - 1")

@@ -53,6 +53,7 @@ CASES = [
     (jobs.point_neighbourhood_summary, scoring_sql.POINT_SUMMARY_SQL),
     (jobs.snapshot_roundtrip, scoring_sql.REQUEST_FEATURES_SQL),
     (jobs.neighbourhood_price_grid, scoring_sql.PRICE_GRID_SQL),
+    (jobs.incident_trend_per_listing, features_sql.INCIDENT_TREND_SQL),
     (stream_jobs.stream_clean_incidents, cleaning_sql.CLEAN_INCIDENTS_SQL),
     (stream_jobs.stream_incident_counts, features_sql.INCIDENT_COUNTS_SQL),
     (stream_jobs.stream_listing_lines, cleaning_sql.CLEAN_LISTING_LINES_SQL),
