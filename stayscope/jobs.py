@@ -240,7 +240,7 @@ def request_neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFr
 def predict_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of every request from the linear model, trained, saved and loaded again."""
     model_path = scratch_path(spark, "linear-price-model")
-    training.fit_and_evaluate(feature_table(spark, data_dir), "linear", model_path)
+    training.fit_model(feature_table(spark, data_dir), "linear", model_path)
     model = PipelineModel.load(model_path)
     return scoring.price_requests(model, read_table(spark, data_dir, "price_requests"),
                                   *_inputs(spark, data_dir))
@@ -293,5 +293,5 @@ def neighbourhood_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current listing's price beside the saved linear model's estimate."""
     model_path = scratch_path(spark, "linear-price-model")
-    training.fit_and_evaluate(feature_table(spark, data_dir), "linear", model_path)
+    training.fit_model(feature_table(spark, data_dir), "linear", model_path)
     return scoring.listing_estimates(PipelineModel.load(model_path), *_inputs(spark, data_dir))

@@ -113,6 +113,19 @@ def part_metrics(model: PipelineModel, parts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("sq").alias("mse")))
 
 
+def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None
+              ) -> PipelineModel:
+    """Fit one algorithm on the train part of the split and save it when a path is given."""
+    parts = split_parts(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
+    finally:
+        parts.unpersist()
+    if model_path:
+        model.write().save(model_path)
+    return model
+
+
 def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None = None
                      ) -> tuple[PipelineModel, DataFrame]:
     """Fit one algorithm on the train part; return the model and its metrics.
