@@ -13,7 +13,14 @@ import os
 import pytest
 
 from stayscope import jobs
-from stayscope.plans import cleaning_sql, features_sql, scoring_sql, search_sql, training_sql
+from stayscope.plans import (
+    cleaning_sql,
+    features_sql,
+    maps_sql,
+    scoring_sql,
+    search_sql,
+    training_sql,
+)
 from stayscope.streaming import jobs as stream_jobs
 from tests.frames import assert_same_rows, duck_connection
 
@@ -52,7 +59,7 @@ CASES = [
     (jobs.incidents_near_point, scoring_sql.INCIDENTS_NEAR_POINT_SQL),
     (jobs.point_neighbourhood_summary, scoring_sql.POINT_SUMMARY_SQL),
     (jobs.snapshot_roundtrip, scoring_sql.REQUEST_FEATURES_SQL),
-    (jobs.neighbourhood_price_grid, scoring_sql.PRICE_GRID_SQL),
+    (jobs.neighbourhood_price_grid, maps_sql.PRICE_GRID_SQL),
     (jobs.incident_trend_per_listing, features_sql.INCIDENT_TREND_SQL),
     (stream_jobs.stream_clean_incidents, cleaning_sql.CLEAN_INCIDENTS_SQL),
     (stream_jobs.stream_incident_counts, features_sql.INCIDENT_COUNTS_SQL),
