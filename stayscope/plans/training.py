@@ -73,6 +73,17 @@ def split_parts(features: DataFrame, max_price: float | None = MAX_PRICE,
     return hash_split(complete_features(features, max_price), "id", train_fraction, seed)
 
 
+def _cached_parts(features: DataFrame) -> DataFrame:
+    """The split rows, cached for the learners' repeated passes.
+
+    Learners iterate over their input many times, with a fixed cost per
+    partition and pass, so the rows are first coalesced (without a shuffle)
+    to at most one partition per task slot of the cluster.
+    """
+    slots = features.sparkSession.sparkContext.defaultParallelism
+    return split_parts(features).coalesce(slots).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def regressor(algorithm: str):
     """The estimator of one algorithm, with its fixed settings."""
     common = {"featuresCol": "features", "labelCol": LABEL, "predictionCol": "prediction"}
@@ -116,7 +127,7 @@ def part_metrics(model: PipelineModel, parts: DataFrame) -> DataFrame:
 def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None
               ) -> PipelineModel:
     """Fit one algorithm on the train part of the split and save it when a path is given."""
-    parts = split_parts(features).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _cached_parts(features)
     try:
         model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
     finally:
@@ -135,7 +146,7 @@ def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None
     model is saved to ``model_path`` when one is given.
     """
     spark = features.sparkSession
-    parts = split_parts(features).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _cached_parts(features)
     try:
         model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
         metrics = part_metrics(model, parts).collect()
@@ -150,7 +161,7 @@ def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None
 def compare_models(features: DataFrame) -> DataFrame:
     """Held-out error of every algorithm and of the mean-price baseline on one split."""
     spark = features.sparkSession
-    parts = split_parts(features).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _cached_parts(features)
     try:
         train = parts.where(F.col("part") == "train")
         test = parts.where(F.col("part") == "test")
