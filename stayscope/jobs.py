@@ -23,45 +23,55 @@ from stayscope.sources.tables import read_table
 
 
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listing scrapes: usable price and coordinates, money parsed, one row per (id, scrape date)."""
     return cleaning.clean_listings(read_table(spark, data_dir, "listings"))
 
 
 def current_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings: each id's newest usable scrape."""
     listings = read_table(spark, data_dir, "listings")
     return cleaning.current_listings(cleaning.clean_listings(listings, one_per_scrape=False))
 
 
 def cleaned_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-city food businesses with coordinates and stars, one row per business."""
     return cleaning.clean_businesses(read_table(spark, data_dir, "businesses"))
 
 
 def cleaned_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident reports with all nine used fields, one row per objectid."""
     return cleaning.clean_incidents(read_table(spark, data_dir, "incidents"))
 
 
 def cleaned_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings parsed from raw export lines."""
     return cleaning.clean_listing_lines(read_table(spark, data_dir, "listing_lines"))
 
 
 def listing_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each raw export line is kept or rejected (quarantine report)."""
     # the raw line table holds each (file_name, line_no) once, so no de-duplication shuffle
     return cleaning.listing_line_status(read_table(spark, data_dir, "listing_lines"),
                                         one_per_line=False)
 
 
 def listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scrape's price text, parsed amount and price status."""
     return cleaning.listing_prices(read_table(spark, data_dir, "listings"))
 
 
 def business_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's label set, food labels and food flag."""
     return cleaning.business_category_sets(read_table(spark, data_dir, "businesses"))
 
 
 def incident_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident reports dropped by cleaning and the first missing field."""
     return cleaning.incident_rejects(read_table(spark, data_dir, "incidents"))
 
 
 def price_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each price request can be fully scored, and why not."""
     return cleaning.price_request_checks(read_table(spark, data_dir, "price_requests"))
 
 
@@ -84,21 +94,25 @@ def feature_table_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_business_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current listing paired with every food business within 2 km."""
     return features.listing_business_pairs(current_listing_table(spark, data_dir),
                                            cleaned_businesses(spark, data_dir))
 
 
 def listing_incident_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current listing paired with every incident within 2 km."""
     return features.listing_incident_pairs(current_listing_table(spark, data_dir),
                                            cleaned_incidents(spark, data_dir))
 
 
 def business_stats_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: food businesses within 2 km and their mean stars."""
     return features.business_stats(current_listing_table(spark, data_dir),
                                    cleaned_businesses(spark, data_dir))
 
 
 def open_business_stats_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: open food businesses within 2 km and their mean stars."""
     stats = features.business_stats(current_listing_table(spark, data_dir),
                                     cleaned_businesses(spark, data_dir), open_only=True)
     return stats.withColumnsRenamed({"num_businesses": "num_open_businesses",
@@ -106,16 +120,19 @@ def open_business_stats_per_listing(spark: SparkSession, data_dir: str) -> DataF
 
 
 def incident_counts_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: incidents within 2 km."""
     return features.incident_counts(current_listing_table(spark, data_dir),
                                     cleaned_incidents(spark, data_dir))
 
 
 def incident_mix_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing and crime category: incidents within 2 km."""
     return features.incident_counts_by(current_listing_table(spark, data_dir),
                                        cleaned_incidents(spark, data_dir), "mci")
 
 
 def incident_counts_by_year_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing and occurrence year: incidents within 2 km."""
     return features.incident_counts_by(current_listing_table(spark, data_dir),
                                        cleaned_incidents(spark, data_dir), "occurrenceyear")
 
@@ -126,11 +143,13 @@ def incident_trend_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_without_food_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with no food business within 2 km."""
     return features.listings_without_businesses(current_listing_table(spark, data_dir),
                                                 cleaned_businesses(spark, data_dir))
 
 
 def neighbour_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: count and mean price of other listings within 2 km."""
     return features.neighbour_prices(current_listing_table(spark, data_dir))
 
 
@@ -174,10 +193,12 @@ def batch_search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete feature rows as labelled examples with scaled features."""
     return training.training_examples(feature_table(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 80/20 train/test part of every training example."""
     return training.split_parts(feature_table(spark, data_dir)).select("id", "part")
 
 
@@ -188,44 +209,54 @@ def _train(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
 
 
 def train_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and evaluate the regression tree (train and test error)."""
     return _train(spark, data_dir, "tree")
 
 
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and evaluate least squares without intercept."""
     return _train(spark, data_dir, "linear")
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and evaluate the 30-tree random forest."""
     return _train(spark, data_dir, "forest")
 
 
 def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and evaluate gradient-boosted trees."""
     return _train(spark, data_dir, "boosted")
 
 
 def train_linear_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the linear model fitted by plain gradient descent, saved."""
     weights = training.fit_linear_sgd(feature_table(spark, data_dir))
     training.save_linear_weights(weights, scratch_path(spark, "linear-sgd-weights"))
     return weights
 
 
 def compare_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of all four regressors and the mean baseline."""
     return training.compare_models(feature_table(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: maximum, distinct values and rows."""
     return profile.feature_profile(feature_table(spark, data_dir))
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: maximum, approximate distinct values and rows."""
     return profile.feature_profile(feature_table(spark, data_dir), approximate=True)
 
 
 def sample_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% Bernoulli sample (seed 0) of current listings."""
     return sampling.bernoulli_sample(current_listing_table(spark, data_dir), 0.1, 0, ["id"])
 
 
 def sample_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% Bernoulli sample (seed 0) of food businesses."""
     return sampling.bernoulli_sample(cleaned_businesses(spark, data_dir), 0.1, 0, ["business_id"])
 
 
@@ -233,6 +264,7 @@ def sample_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight model inputs of every price request."""
     return scoring.request_features(read_table(spark, data_dir, "price_requests"),
                                     *_inputs(spark, data_dir))
 
@@ -247,19 +279,23 @@ def predict_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_neighbour_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings within 2 km of each price request."""
     return scoring.request_neighbour_listings(read_table(spark, data_dir, "price_requests"),
                                               current_listing_table(spark, data_dir))
 
 
 def businesses_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food businesses within 2 km of the downtown point."""
     return scoring.businesses_near(cleaned_businesses(spark, data_dir))
 
 
 def incidents_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents within 2 km of the downtown point."""
     return scoring.incidents_near(cleaned_incidents(spark, data_dir))
 
 
 def point_neighbourhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhood features around the downtown point, as one row."""
     return scoring.point_summary(*_inputs(spark, data_dir))
 
 
