@@ -102,6 +102,25 @@ def _typed_field(fields: Column, position: int, type_name: str) -> Column:
     return text.try_cast(type_name)
 
 
+def _typed_listing(rows: DataFrame) -> DataFrame:
+    """Typed listing columns from (last_scraped, _f) rows of 62 text fields."""
+    columns = {name: _typed_field(F.col("_f"), pos, type_name).alias(name)
+               for pos, name, type_name in LISTING_FIELDS}
+    columns["last_scraped"] = F.col("last_scraped")
+    return rows.select(*[columns[name] for name in CLEAN_LISTING_COLUMNS])
+
+
+def parse_listing_records(records: DataFrame) -> DataFrame:
+    """Typed listing rows from whole export records (file_name, fields).
+
+    Headers (first field ``id``) are dropped wherever they occur; records are
+    already of width 62. Money columns stay as text for :func:`clean_listings`.
+    """
+    rows = records.select(scrape_date("file_name").alias("last_scraped"),
+                          F.col("fields").alias("_f"))
+    return _typed_listing(rows.where(F.get(F.col("_f"), 0) != "id"))
+
+
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Raw export lines to typed listing rows, before listing cleaning.
 
@@ -120,10 +139,7 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
         (F.length("line") >= LISTING_MIN_LINE_CHARS)
         & (F.size("_f") == LISTING_EXPORT_WIDTH)
         & (F.get(F.col("_f"), 0) != "id"))
-    columns = {name: _typed_field(F.col("_f"), pos, type_name).alias(name)
-               for pos, name, type_name in LISTING_FIELDS}
-    columns["last_scraped"] = F.col("last_scraped")
-    return valid.select(*[columns[name] for name in CLEAN_LISTING_COLUMNS])
+    return _typed_listing(valid)
 
 
 def clean_listing_lines(lines: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from stayscope.schemas import (
     CLEAN_LISTING_SCHEMA,
     FEATURE_SCHEMA,
     INCIDENT_SCHEMA,
+    LISTING_EXPORT_WIDTH,
 )
 
 FEATURE_WIDTH = len(FEATURE_SCHEMA.fields)
@@ -43,6 +44,28 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
 
 
+def read_listing_records(spark: SparkSession, path: str) -> DataFrame:
+    """Listing export files read record by record, as (file_name, fields).
+
+    Unlike :func:`read_listing_files`, a quoted field may span lines, so a
+    record whose summary holds a line break stays whole. Records whose width
+    is not exactly 62 are dropped, like lines of the wrong width; ``fields``
+    holds the 62 unquoted fields, empty text as ''. Files are read whole by
+    the CSV reader in this mode, one task per file.
+    """
+    columns = [T.StructField(f"_c{i}", T.StringType()) for i in range(LISTING_EXPORT_WIDTH)]
+    schema = T.StructType(columns + [T.StructField("_bad", T.StringType())])
+    df = (spark.read.schema(schema)
+          .options(multiLine="true", escape='"', mode="PERMISSIVE",
+                   columnNameOfCorruptRecord="_bad", emptyValue="", nullValue=None)
+          .option("recursiveFileLookup", "true")
+          .csv(path))
+    return (df.where(F.col("_bad").isNull())
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.array(*[F.coalesce(F.col(c.name), F.lit("")) for c in columns])
+                    .alias("fields")))
+
+
 def read_business_json(spark: SparkSession, path: str,
                        schema: T.StructType | None = BUSINESS_SCHEMA) -> DataFrame:
     """Business JSON lines under a declared schema; unknown keys are ignored.

@@ -118,3 +118,20 @@ def test_snapshots_round_trip(spark, tmp_path, tiny_dir):
     for original, reloaded in zip((listings, businesses, incidents), back):
         assert reloaded.columns == original.columns
         assert sorted(map(str, reloaded.collect())) == sorted(map(str, original.collect()))
+
+
+def test_listing_records_keep_line_breaks(spark, tmp_path):
+    # made-up export: the second record's summary (field 5) holds a line break
+    folder = tmp_path / "toronto" / "2018-07-07"
+    folder.mkdir(parents=True)
+    broken = _listing_line(8).split(",")
+    broken[5] = '"Sunny room\nnear the park"'
+    text = "\n".join([HEADER, _listing_line(7), ",".join(broken), _listing_line(9) + ",extra"])
+    (folder / "listings-2018-07-07.shard-000-0.csv").write_text(text + "\n")
+    by_line = cleaning.clean_listing_lines(files.read_listing_files(spark, str(tmp_path)))
+    assert sorted(r["id"] for r in by_line.collect()) == [7]
+    records = files.read_listing_records(spark, str(tmp_path))
+    by_record = cleaning.clean_listings(cleaning.parse_listing_records(records))
+    rows = {r["id"]: r for r in by_record.collect()}
+    assert sorted(rows) == [7, 8]
+    assert float(rows[8]["price"]) == 1200.0 and str(rows[8]["last_scraped"]) == "2018-07-07"
