@@ -135,3 +135,18 @@ def test_listing_records_keep_line_breaks(spark, tmp_path):
     rows = {r["id"]: r for r in by_record.collect()}
     assert sorted(rows) == [7, 8]
     assert float(rows[8]["price"]) == 1200.0 and str(rows[8]["last_scraped"]) == "2018-07-07"
+
+
+def test_snapshot_keeps_empty_text_nulls_and_separators(spark, tmp_path):
+    # made-up rows: empty text, NULL, a tab, a quote and a line break inside fields
+    rows = [("a", "", None, ["x", "y z"]), ("b", None, "tab\there", []),
+            ("c", 'say "hi"', "two\nlines", None)]
+    df = spark.createDataFrame(rows, "k string, t string, u string, labels array<string>")
+    path = str(tmp_path / "snap")
+    files.write_snapshot(df, path)
+    back = files.read_snapshot(spark, path, df.schema, ("labels",))
+    got = {r["k"]: r for r in back.collect()}
+    assert got["a"]["t"] == "" and got["a"]["u"] is None and got["a"]["labels"] == ["x", "y z"]
+    assert got["b"]["t"] is None and got["b"]["u"] == "tab\there"
+    assert got["c"]["t"] == 'say "hi"' and got["c"]["u"] == "two\nlines"
+    assert got["c"]["labels"] is None
