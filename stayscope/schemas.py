@@ -126,16 +126,6 @@ FEATURE_SCHEMA = T.StructType([
 ])
 FEATURE_COLUMNS = tuple(f.name for f in FEATURE_SCHEMA.fields)
 
-PRICE_REQUEST_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("bedrooms", T.DoubleType()),
-    T.StructField("bathrooms", T.DoubleType()),
-    T.StructField("beds", T.DoubleType()),
-])
-
 _SPARK_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
                 "string": T.StringType(), "money": T.DecimalType(12, 2)}
 

@@ -8,15 +8,14 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ("listing_lines", "listings", "businesses", "incidents", "price_requests",
-                "search_requests")
+from stayscope.sources.tables import TABLES
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per input table of ``data_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
