@@ -58,7 +58,6 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     found[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
-    spark.stop()
     return 0
 
 
