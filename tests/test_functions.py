@@ -93,3 +93,24 @@ def test_split_fields_long_line_is_linear(spark):
     line = ",".join(["1", long_field] + ["y"] * 60)
     got = _one(spark, split_fields("line"), "line string", (line,))
     assert len(got) == 62 and got[1] == "x, " * 20000
+
+
+def test_split_fields_round_trips_python_csv(spark):
+    """Random fields written by Python's csv module split back exactly."""
+    import csv
+    import io
+    import random
+
+    rng = random.Random(7)
+    alphabet = ['a', 'b', ' ', ',', '"', 'é', '$', '1', '.']
+    rows = []
+    for _ in range(300):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+                  for _ in range(rng.randint(1, 8))]
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator="").writerow(fields)
+        rows.append((buffer.getvalue(), fields))
+    df = spark.createDataFrame([(line,) for line, _ in rows], "line string")
+    got = [r["f"] for r in df.select(split_fields("line").alias("f")).collect()]
+    for (line, fields), split in zip(rows, got):
+        assert split == fields, line
