@@ -114,3 +114,39 @@ def test_split_fields_round_trips_python_csv(spark):
     got = [r["f"] for r in df.select(split_fields("line").alias("f")).collect()]
     for (line, fields), split in zip(rows, got):
         assert split == fields, line
+
+
+def test_haversine_matches_python_on_random_points(spark):
+    import random
+
+    rng = random.Random(3)
+    pts = [(rng.uniform(-90, 90), rng.uniform(-180, 180), rng.uniform(-90, 90),
+            rng.uniform(-180, 180)) for _ in range(500)]
+    df = spark.createDataFrame(pts, "lat1 double, lon1 double, lat2 double, lon2 double")
+    got = [r["d"] for r in df.select(haversine_km("lat1", "lon1", "lat2", "lon2").alias("d")).collect()]
+    for (la1, lo1, la2, lo2), d in zip(pts, got):
+        a = (math.sin(math.radians(la2 - la1) / 2) ** 2 + math.cos(math.radians(la1))
+             * math.cos(math.radians(la2)) * math.sin(math.radians(lo2 - lo1) / 2) ** 2)
+        expected = 6371.0 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+        assert d == pytest.approx(expected, rel=1e-12, abs=1e-9)
+
+
+def test_money_matches_decimal_on_random_text(spark):
+    import random
+    import re
+    from decimal import Decimal, ROUND_HALF_UP
+
+    rng = random.Random(5)
+    pieces = ["$", "1", "2", "0", "9", ",", ".", " ", "\t", "x", "-", "N/A"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 7))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["a"] for r in df.select(parse_money("t").alias("a")).collect()]
+    for text, amount in zip(texts, got):
+        body = re.sub(r"^\s+|\s+$", "", text)
+        body = body[1:] if body.startswith("$") else body
+        body = body.replace(",", "")
+        if re.fullmatch(r"[0-9]+(\.[0-9]+)?", body) and len(body.split(".")[0].lstrip("0")) <= 10:
+            expected = Decimal(body).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert amount == expected, text
+        elif not re.fullmatch(r"[0-9]+(\.[0-9]+)?", body):
+            assert amount is None, text
