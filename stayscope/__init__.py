@@ -13,6 +13,9 @@ Layout:
 * ``plans``      the jobs, written as DataFrame-to-DataFrame functions
 * ``streaming``  Structured Streaming versions of the incremental jobs
 * ``jobs``       table-level entry points taking ``(spark, data_dir)``
+
+``python -m stayscope list`` shows the jobs; ``python -m stayscope run JOB
+DATA_DIR OUTPUT`` runs one and writes its result as Parquet.
 """
 
 __version__ = "0.1.0"
