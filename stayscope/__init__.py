@@ -9,7 +9,7 @@ Layout:
 
 * ``functions``  column expressions (distance, money, categories, CSV lines)
 * ``sources``    table readers and writers (Parquet, JSON lines, CSV, TSV)
-* ``operators``  reusable DataFrame operators (radius join, dedupe, sampling)
+* ``operators``  reusable DataFrame operators (radius join, sampling and splitting)
 * ``plans``      the jobs, written as DataFrame-to-DataFrame functions
 * ``streaming``  Structured Streaming versions of the incremental jobs
 * ``jobs``       table-level entry points taking ``(spark, data_dir)``
