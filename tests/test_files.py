@@ -150,3 +150,33 @@ def test_snapshot_keeps_empty_text_nulls_and_separators(spark, tmp_path):
     assert got["b"]["t"] is None and got["b"]["u"] == "tab\there"
     assert got["c"]["t"] == 'say "hi"' and got["c"]["u"] == "two\nlines"
     assert got["c"]["labels"] is None
+
+
+def test_raw_file_flow_equals_table_flow(spark, tiny_dir, tmp_path):
+    """Export files, business JSON and incident CSV give the same feature table as the tables."""
+    from stayscope.sources.tables import read_table
+
+    raw = tmp_path / "raw"
+    lines = read_table(spark, tiny_dir, "listing_lines")
+    for name in sorted(r[0] for r in lines.select("file_name").distinct().collect()):
+        text = [r["line"] for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        path = raw / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(text) + "\n")
+    read_table(spark, tiny_dir, "businesses").coalesce(1).write.json(str(raw / "business.json"))
+    read_table(spark, tiny_dir, "incidents").coalesce(1).write.option("header", "true") \
+        .csv(str(raw / "incidents.csv"))
+
+    from_files = features.feature_table(
+        cleaning.current_listings(cleaning.clean_listing_lines(
+            files.read_listing_files(spark, str(raw / "toronto")))),
+        cleaning.clean_businesses(files.read_business_json(spark, str(raw / "business.json"))),
+        cleaning.clean_incidents(files.read_incident_csv(spark, str(raw / "incidents.csv"))))
+    from_tables = features.feature_table(
+        cleaning.current_listings(cleaning.clean_listing_lines(lines)),
+        cleaning.clean_businesses(read_table(spark, tiny_dir, "businesses")),
+        cleaning.clean_incidents(read_table(spark, tiny_dir, "incidents")))
+    got, expected = sorted(map(tuple, from_files.collect())), sorted(map(tuple, from_tables.collect()))
+    assert got and len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a[:-1] == b[:-1] and a[-1] == pytest.approx(b[-1], rel=1e-12)
