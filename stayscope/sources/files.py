@@ -94,6 +94,25 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.where(~header_like)
 
 
+# ---------------------------------------------------------------- tables and quarantines
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """A result table as Parquet; fails if the path exists."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def write_quarantine(report: DataFrame, path: str, status_col: str = "status",
+                     ok_value: str = "ok") -> None:
+    """Append the rejected rows of a status report (every status but ``ok_value``).
+
+    Works for the raw line report (``status``) and, with ``status_col="reason"``
+    and no ok value, for incident rejects, which hold rejected rows only.
+    """
+    rejected = report.where(F.col(status_col).isNull() | (F.col(status_col) != ok_value))
+    rejected.write.mode("append").parquet(path)
+
+
 # ---------------------------------------------------------------- feature table as text
 
 

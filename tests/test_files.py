@@ -180,3 +180,20 @@ def test_raw_file_flow_equals_table_flow(spark, tiny_dir, tmp_path):
     assert got and len(got) == len(expected)
     for a, b in zip(got, expected):
         assert a[:-1] == b[:-1] and a[-1] == pytest.approx(b[-1], rel=1e-12)
+
+
+def test_quarantine_and_table_sinks(spark, tiny_dir, tmp_path):
+    report = jobs.listing_line_status(spark, tiny_dir)
+    path = str(tmp_path / "quarantine")
+    files.write_quarantine(report, path)
+    files.write_quarantine(report, path)                      # appends, as a daily job would
+    kept = spark.read.parquet(path)
+    bad = report.where(F.col("status") != "ok").count()
+    assert kept.count() == 2 * bad and kept.where(F.col("status") == "ok").count() == 0
+    rejects = jobs.incident_rejects(spark, tiny_dir)
+    files.write_quarantine(rejects, str(tmp_path / "incident_rejects"), status_col="reason",
+                           ok_value="")
+    assert spark.read.parquet(str(tmp_path / "incident_rejects")).count() == rejects.count()
+    files.write_table(report, str(tmp_path / "report"))
+    with pytest.raises(Exception):
+        files.write_table(report, str(tmp_path / "report"))
