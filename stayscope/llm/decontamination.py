@@ -23,7 +23,7 @@ from stayscope.sources.tables import read_table
 WINDOW = 13
 #: A text is contaminated if test passages make up at least one word in so many.
 ONE_IN = 20
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: Test items are searched in blocks of about this many bytes, one in memory at a time.
 BLOCK_BYTES = 8_000_000
 

@@ -27,7 +27,7 @@ SAMPLE_DOCUMENTS, SAMPLE_WORDS = 400, 20_000
 HIDDEN, TRAINING_STEPS, BATCH_WORDS = 16, 300, 256
 #: Longer words are read in pieces of this many bytes.
 PIECE = 16
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 CACHED_WORDS = 600_000
 
 

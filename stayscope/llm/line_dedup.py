@@ -22,7 +22,7 @@ from stayscope.sources.tables import read_table
 
 #: Shorter repeated passages stay.
 WINDOW_LINES = 2
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 
 
 def _windows(size: int):

@@ -10,13 +10,14 @@ number of texts.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,32 +26,25 @@ from stayscope.sources.tables import read_table
 
 SEQUENCE = 1024
 END_ID = 2
-CHUNK_BYTES = 8_000_000
-CACHED_CHUNKS = 400_000
-#: Unicode white space; the tokenizer never merges across a change from other text to it.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-
-
-class Encoder:
-    """Token ids of texts, with the ids of chunks met so far kept."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
-        chunked = [CHUNKS.findall(text) for text in texts]
-        new = list(set().union(*chunked) - self.known.keys())
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.known.update((chunk, np.array(x.ids, "<u4").tobytes()) for chunk, x in zip(new, found))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
+CHUNK_BYTES = 4_000_000
+#: How byte-level BPE splits a text before it merges within the parts.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_encoder(definition: str) -> tiktoken.Encoding:
+    """An encoder for a byte-level BPE tokenizer's JSON; special tokens in a text are ordinary text.
+
+    The JSON writes printable bytes as characters of the same number and the
+    others, in order, as those from 256 on. Its ids follow the order of merges.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    byte_of = {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    content = json.loads(definition)
+    special = {token["content"] for token in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank
+             for token, rank in content["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
@@ -59,11 +53,11 @@ def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE,
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = byte_encoder(shared.value)
         for batch in small_batches(batches, "text", CHUNK_BYTES):
             rows: list[tuple] = []
-            for row, ids in enumerate(encoder.encode([t or "" for t in batch["text"].to_pylist()])):
-                ids += end
+            for row, text in enumerate(batch["text"].to_pylist()):
+                ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % sequence or sequence
                 edges = [0, *range(first, total + 1, sequence)]

@@ -24,7 +24,7 @@ from stayscope.llm.shared import byte_texts, map_batches, small_batches, stored
 from stayscope.sources.tables import read_table
 
 SHINGLE_WORDS, DISTANCE, SEED = 4, 4, 42
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Fingerprints of one bucket that a task compares at once; larger buckets are split into blocks.
 BLOCK = 8192
 
