@@ -161,8 +161,8 @@ def feature_table_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listings, businesses, incidents = _inputs(spark, data_dir)
     return features.feature_table(
-        sampling.bernoulli_sample(listings, 0.1, 0, ["id"]),
-        sampling.bernoulli_sample(businesses, 0.1, 0, ["business_id"]),
+        sampling.bernoulli_sample(listings, 0.1, 0, "id"),
+        sampling.bernoulli_sample(businesses, 0.1, 0, "business_id"),
         incidents, how="inner")
 
 
@@ -252,12 +252,12 @@ def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10% Bernoulli sample (seed 0) of current listings."""
-    return sampling.bernoulli_sample(current_listing_table(spark, data_dir), 0.1, 0, ["id"])
+    return sampling.bernoulli_sample(current_listing_table(spark, data_dir), 0.1, 0, "id")
 
 
 def sample_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10% Bernoulli sample (seed 0) of food businesses."""
-    return sampling.bernoulli_sample(cleaned_businesses(spark, data_dir), 0.1, 0, ["business_id"])
+    return sampling.bernoulli_sample(cleaned_businesses(spark, data_dir), 0.1, 0, "business_id")
 
 
 # ---------------------------------------------------------------- pricing requests

@@ -22,11 +22,12 @@ test as the haversine distance but needs no trigonometry per pair. The
 haversine distance itself is computed only for the pairs that pass, and only
 when the caller uses it.
 
-Join strategy: when the replicated left side is proven small (counted, up to
-a row bound) it is broadcast, and the right side is spread round-robin over
-all tasks, so neither a small input nor a dense cell limits the parallelism
-of the pair stage. Otherwise both sides are shuffled by cell and adaptive
-execution splits oversized cell partitions (skew join).
+Join strategy: one plan for all sizes. A dense cell would hold most candidate
+pairs, so the right rows of a cell are dealt over ``SALTS`` parts and the left
+rows are repeated for each. Both sides are partitioned by cell and part in a
+set number, which adaptive execution leaves alone: it would merge partitions by
+their few input bytes, not by their many pairs. Spark may still broadcast the
+left side where its own size estimate allows.
 
 Everything is a built-in column expression, so it stays in whole-stage code
 generation.
@@ -44,13 +45,10 @@ from stayscope.functions.geo import EARTH_RADIUS_KM, haversine_km
 # Relative padding of cell sizes and circle spans against rounding.
 CELL_PAD = 1e-3
 
-# Largest number of replicated left rows that is broadcast to every task
-# (a few tens of bytes each). The session setting BROADCAST_ROWS_CONF
-# overrides it; 0 never broadcasts.
-BROADCAST_ROWS = 1_000_000
-BROADCAST_ROWS_CONF = "stayscope.radius.broadcastRows"
+# Parts over which the right rows of each cell are dealt.
+SALTS = 8
 
-_ROW, _COL = "_cell_row", "_cell_col"
+_ROW, _COL, _SALT = "_cell_row", "_cell_col", "_cell_part"
 
 
 class Grid:
@@ -142,8 +140,7 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
                 left_lat: str = "latitude", left_lon: str = "longitude",
                 right_lat: str = "latitude", right_lon: str = "longitude",
                 distance_col: str = "distance_km",
-                radius_km: float = EARTH_RADIUS_KM,
-                broadcast_rows: int | None = None) -> DataFrame:
+                radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Inner join of every left row with every right row within ``km``.
 
     The output has the left columns without the left coordinates, the right
@@ -151,14 +148,7 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
     other than the coordinates must not clash between the sides. Rows with a
     NULL or NaN coordinate have no partner. ``left`` must be a static
     DataFrame; ``right`` may be a stream.
-
-    ``broadcast_rows`` bounds the replicated left side that may be broadcast;
-    its size is counted first. ``None`` takes the session setting
-    ``stayscope.radius.broadcastRows`` (default ``BROADCAST_ROWS``); 0 never
-    broadcasts.
     """
-    if broadcast_rows is None:
-        broadcast_rows = int(left.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(BROADCAST_ROWS)))
     grid = Grid(km, radius_km)
     l_payload = [c for c in left.columns if c not in (left_lat, left_lon)]
     r_payload = [c for c in right.columns if c not in (right_lat, right_lon)]
@@ -178,12 +168,11 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
     r_cells = grid.home_cell(r_points, "_rlat", "_rlon").withColumns(
         _unit_vector("_r", "_rlat", "_rlon"))
 
-    small = broadcast_rows > 0 and l_cells.limit(broadcast_rows + 1).count() <= broadcast_rows
-    if small:
-        spread = r_cells.repartition(_shuffle_partitions(r_cells))
-        joined = spread.join(F.broadcast(l_cells), on=[_ROW, _COL], how="inner")
-    else:
-        joined = l_cells.join(r_cells, on=[_ROW, _COL], how="inner")
+    keys, parts = [_ROW, _COL, _SALT], _shuffle_partitions(left)
+    l_cells = l_cells.withColumn(_SALT, F.explode(F.array(*map(F.lit, range(SALTS)))))
+    r_cells = r_cells.withColumn(
+        _SALT, F.pmod(F.xxhash64(*r_payload, "_rlat", "_rlon"), F.lit(SALTS)).cast("int"))
+    joined = l_cells.repartition(parts, *keys).join(r_cells.repartition(parts, *keys), on=keys)
 
     chord2 = ((F.col("_lx") - F.col("_rx")) ** 2 + (F.col("_ly") - F.col("_ry")) ** 2
               + (F.col("_lz") - F.col("_rz")) ** 2)

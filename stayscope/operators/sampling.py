@@ -2,12 +2,12 @@
 
 Two kinds are offered:
 
-* Spark's Bernoulli sampler (``DataFrame.sample``), as a seeded random draw.
-  Rows are first sorted within their partitions so that a recomputed
-  partition (after an executor loss) draws the same rows.
+* Bernoulli draws: each row is kept or not by a seeded 64-bit hash of its key.
 * Key-hash draws: a row is kept when the first eight hexadecimal digits of
-  ``md5('<seed>:<key>')`` fall below a threshold. The choice depends on the
-  key alone, so it is reproducible across layouts, engines and reruns.
+  ``md5('<seed>:<key>')`` fall below a threshold, which other engines can repeat.
+
+Either choice depends on the key alone, so it is the same for every use of a
+sample in a plan, whatever its columns, partitions or recomputed tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 
 def hash_threshold(fraction: float) -> str:
-    """Eight lower-case hex digits: keys hashing below it make up ``fraction``."""
+    """Eight lower-case hex digits: keys hashing below it make up ``fraction``; for 1, a text above all."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return format(min(math.ceil(fraction * 2**32), 2**32 - 1), "08x")
+    bound = math.ceil(fraction * 2**32)
+    return format(bound, "08x") if bound < 2**32 else "g"
 
 
 def key_hash(key: Column | str, seed: int) -> Column:
@@ -44,7 +45,7 @@ def hash_split(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int =
     return df.withColumn(part_col, part)
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int, order_by: list[str]) -> DataFrame:
-    """Spark's Bernoulli sample without replacement, made stable under recomputation."""
-    return df.sortWithinPartitions(*order_by).sample(withReplacement=False, fraction=fraction,
-                                                     seed=seed)
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str) -> DataFrame:
+    """Each row with a chance of ``fraction``, decided by its key; a null key counts as one key."""
+    chance = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**53)) / float(2**53)
+    return df.where(chance < fraction)

@@ -18,8 +18,6 @@ EXAMPLE_CRIMES = (2000.0, 2600.0)
 EXAMPLE_BUSINESS_RATING = (4.0, 5.0)
 EXAMPLE_REVIEW_RATING = (90.0, 100.0)
 
-# Largest number of (search, rating bucket) rows broadcast to every task.
-MAX_BROADCAST_SEARCH_ROWS = 1_000_000
 # Salt fan-out for the shuffled form of the batch search.
 SEARCH_SALTS = 64
 
@@ -61,10 +59,9 @@ def batch_search(features: DataFrame, searches: DataFrame,
     candidates. A rating strictly inside a range always lies in a bucket the
     range reaches, since the bucket is a monotone function of the rating.
 
-    Few searches (the usual case) are broadcast, so the feature rows are not
-    shuffled at all. A large search table uses a shuffled join instead, with
-    feature rows salted by id over ``SEARCH_SALTS`` tasks per bucket so that
-    the dozen buckets do not become a dozen tasks.
+    Feature rows are dealt by id over ``SEARCH_SALTS`` parts of each bucket and
+    the searches repeated for each, so that the dozen buckets do not become a
+    dozen tasks. Spark broadcasts the searches where their size allows.
     """
     rows = complete_features(features, max_price).select(
         "id", "num_crimes_in_neighborhood", "avg_business_rating", "review_scores_rating", "price")
@@ -76,14 +73,9 @@ def batch_search(features: DataFrame, searches: DataFrame,
                   .otherwise(F.array().cast("array<int>"))).alias("_bucket"))
     rows = rows.withColumn("_bucket", _rating_bucket(F.col("review_scores_rating")))
 
-    n_search_rows = reach.count()
-    if n_search_rows <= MAX_BROADCAST_SEARCH_ROWS:
-        joined = rows.join(F.broadcast(reach), "_bucket")
-    else:
-        salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SEARCH_SALTS)))
-        salted_reach = reach.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SEARCH_SALTS - 1).cast("long"))))
-        joined = salted_rows.join(salted_reach, ["_bucket", "_salt"])
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SEARCH_SALTS)).cast("int"))
+    reach = reach.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SEARCH_SALTS)))))
+    joined = rows.join(reach, ["_bucket", "_salt"])
     cond = F.lit(True)
     for value, lo, hi in _RANGED:
         cond = cond & _inside(F.col(value), F.col(lo), F.col(hi))

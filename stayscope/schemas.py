@@ -69,7 +69,7 @@ BUSINESS_SCHEMA = T.StructType([
 CLEAN_BUSINESS_COLUMNS = ("business_id", "name", "city", "state", "categories", "latitude",
                           "longitude", "review_count", "stars", "is_open")
 
-# Incident reports as exported (CSV with a header), in file order.
+# Incident reports as the incidents table has them.
 INCIDENT_SCHEMA = T.StructType([
     T.StructField("objectid", T.LongType()),
     T.StructField("x", T.DoubleType()),
@@ -102,6 +102,9 @@ INCIDENT_SCHEMA = T.StructType([
     T.StructField("long", T.DoubleType()),
 ])
 
+# The export file has the same columns, but the row id comes last.
+INCIDENT_FILE_SCHEMA = T.StructType([*INCIDENT_SCHEMA.fields[1:], INCIDENT_SCHEMA.fields[0]])
+
 # The nine incident fields the jobs use, in the order they are checked.
 INCIDENT_REQUIRED = ("premisetype", "offence", "occurrenceyear", "occurrencemonth", "mci",
                      "division", "lat", "long")

@@ -23,7 +23,7 @@ from stayscope.schemas import (
     CLEAN_LISTING_COLUMNS,
     CLEAN_LISTING_SCHEMA,
     FEATURE_SCHEMA,
-    INCIDENT_SCHEMA,
+    INCIDENT_FILE_SCHEMA, INCIDENT_SCHEMA,
     LISTING_EXPORT_WIDTH,
 )
 
@@ -78,20 +78,16 @@ def read_business_json(spark: SparkSession, path: str,
 
 
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Incident CSV with a header under a declared schema.
+    """Incident export files, read by field position, as rows of the incidents table.
 
-    A header line repeated inside a file (files concatenated without
-    stripping headers) parses into a row whose text columns hold their own
-    names; such rows are dropped.
+    Header lines are dropped wherever they recur, whatever their names: in
+    place of the row id and the report date, which every record has, they hold
+    words.
     """
-    df = (spark.read.schema(INCIDENT_SCHEMA)
+    df = (spark.read.schema(INCIDENT_FILE_SCHEMA)
           .option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
           .csv(path))
-    text_columns = [f.name for f in INCIDENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    header_like = F.lit(True)
-    for name in text_columns[:3]:
-        header_like = header_like & F.col(name).eqNullSafe(F.lit(name))
-    return df.where(~header_like)
+    return df.where("objectid IS NOT NULL OR reporteddate IS NOT NULL").select(INCIDENT_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- tables and quarantines

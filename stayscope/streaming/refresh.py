@@ -28,6 +28,8 @@ skipped. Reading state back from storage also cuts the lineage between steps.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -168,18 +170,29 @@ class FeatureRefresh:
 
 def upsert_deliveries(spark: SparkSession, root: str, deliveries: list[tuple[str, DataFrame]]
                       ) -> DataFrame:
-    """Merge cleaned scrape deliveries one at a time into a standing current table.
+    """Merge cleaned scrape deliveries one at a time into the standing current table under ``root``.
 
-    Each merged version is written under ``root/v<n>`` and read back before
-    the next delivery, so lineage stays one step deep. Re-delivering a batch
-    already merged leaves the table unchanged, because only later scrapes
-    replace a standing row.
+    Each merged version gets a folder of its own, and a row in ``root/log`` once
+    it is complete. A later call starts from the newest logged version and skips
+    deliveries already in the log, so stopping half way or delivering again
+    changes nothing.
     """
-    standing = None
-    for n, (_, delivered) in enumerate(deliveries):
+    log = f"{root.rstrip('/')}/log"
+    try:
+        steps = spark.read.schema("step int, delivery string, path string").parquet(log).orderBy("step").collect()
+    except AnalysisException:
+        steps = []
+    done = {row.delivery for row in steps}
+    standing = spark.read.parquet(steps[-1].path) if steps else None
+    for key, delivered in deliveries:
+        if key in done:
+            continue
         merged = (cleaning.current_listings(delivered) if standing is None
                   else cleaning.upsert_newest(standing, delivered))
-        path = f"{root.rstrip('/')}/v{n:05d}"
-        merged.write.mode("overwrite").parquet(path)
+        path = f"{root.rstrip('/')}/version-{uuid.uuid4().hex}"
+        merged.write.parquet(path)
+        spark.createDataFrame([(len(done), key, path)], "step int, delivery string, path string") \
+            .write.mode("append").parquet(log)
+        done.add(key)
         standing = spark.read.parquet(path)
     return standing

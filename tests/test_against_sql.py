@@ -102,9 +102,9 @@ SHUFFLED = [
 @pytest.mark.parametrize("job, sql", SHUFFLED, ids=[job.__name__ for job, _ in SHUFFLED])
 def test_shuffled_radius_join_matches_reference_sql(spark, data_root, connections, job, sql):
     """The same jobs with broadcasting off: both sides shuffled by grid cell."""
-    spark.conf.set("stayscope.radius.broadcastRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         result = job(spark, os.path.join(data_root, "sf0.01"))
         assert_same_rows(result, connections["sf0.01"], sql, tol=1e-9)
     finally:
-        spark.conf.unset("stayscope.radius.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

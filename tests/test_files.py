@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stayscope import jobs
 from stayscope.plans import cleaning, features
 from stayscope.sources import files
-from stayscope.schemas import FEATURE_COLUMNS
+from stayscope.schemas import FEATURE_COLUMNS, INCIDENT_FILE_SCHEMA
 
 HEADER = ",".join(f"c{i}" if i else "id" for i in range(62))
 
@@ -75,9 +75,10 @@ def test_business_json_with_declared_schema(spark, tmp_path):
 
 
 def test_incident_csv_drops_repeated_headers(spark, tmp_path, tiny_dir):
-    source = spark.read.parquet(os.path.join(tiny_dir, "incidents.parquet")).limit(50)
+    source = spark.read.parquet(os.path.join(tiny_dir, "incidents.parquet")).limit(50) \
+        .select(INCIDENT_FILE_SCHEMA.names)
     out = str(tmp_path / "incidents")
-    source.coalesce(1).write.option("header", "true").csv(out)
+    source.coalesce(1).write.options(header=True, ignoreTrailingWhiteSpace=False).csv(out)
     part = next(p for p in os.listdir(out) if p.endswith(".csv"))
     text = open(os.path.join(out, part)).read().splitlines()
     joined = tmp_path / "joined"
@@ -86,7 +87,7 @@ def test_incident_csv_drops_repeated_headers(spark, tmp_path, tiny_dir):
     (joined / "incidents.csv").write_text("\n".join(text[:20] + [text[0]] + text[20:]) + "\n")
     back = files.read_incident_csv(spark, str(joined))
     assert back.count() == 50
-    assert back.where(F.col("objectid").isNull()).count() == 0
+    assert sorted(map(str, back.collect())) == sorted(map(str, source.select(back.columns).collect()))
 
 
 def test_feature_text_round_trip(spark, tmp_path, tiny_dir):
@@ -164,7 +165,7 @@ def test_raw_file_flow_equals_table_flow(spark, tiny_dir, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(text) + "\n")
     read_table(spark, tiny_dir, "businesses").coalesce(1).write.json(str(raw / "business.json"))
-    read_table(spark, tiny_dir, "incidents").coalesce(1).write.option("header", "true") \
+    read_table(spark, tiny_dir, "incidents").select(INCIDENT_FILE_SCHEMA.names).coalesce(1).write.option("header", "true") \
         .csv(str(raw / "incidents.csv"))
 
     from_files = features.feature_table(

@@ -19,13 +19,13 @@ def _plan(df) -> str:
                                  jobs.request_neighbourhood_features,
                                  jobs.listing_incident_pairs, jobs.batch_search_listings,
                                  jobs.neighbour_price_means, jobs.cleaned_listing_lines])
-@pytest.mark.parametrize("broadcast_rows", ["1000000", "0"])
-def test_no_nested_loops_or_python(spark, small_dir, job, broadcast_rows):
-    spark.conf.set("stayscope.radius.broadcastRows", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", ["10000000", "-1"])
+def test_no_nested_loops_or_python(spark, small_dir, job, broadcast_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     try:
         plan = _plan(job(spark, small_dir))
     finally:
-        spark.conf.unset("stayscope.radius.broadcastRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for word in FORBIDDEN:
         assert word not in plan, f"{word} in the plan of {job.__name__}"
 

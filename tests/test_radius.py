@@ -22,7 +22,6 @@ def _points(n, seed, lat_range, lon_range):
     return [(i, rng.uniform(*lat_range), rng.uniform(*lon_range)) for i in range(n)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0], ids=["broadcast", "shuffle"])
 @pytest.mark.parametrize("lat_range, lon_range, km", [
     ((43.55, 43.75), (-79.6, -79.2), 2.0),     # one city
     ((-0.05, 0.05), (179.95, 180.0), 2.0),     # across the antimeridian (with the next case)
@@ -30,7 +29,7 @@ def _points(n, seed, lat_range, lon_range):
     ((-90.0, -89.95), (-180.0, 180.0), 5.0),   # around the south pole
     ((59.9, 60.1), (10.0, 10.3), 0.5),         # small radius at high latitude
 ])
-def test_radius_join_equals_brute_force(spark, lat_range, lon_range, km, broadcast_rows):
+def test_radius_join_equals_brute_force(spark, lat_range, lon_range, km):
     left_rows = _points(300, 1, lat_range, lon_range)
     right_rows = _points(400, 2, lat_range, lon_range)
     if lon_range == (179.95, 180.0):
@@ -38,7 +37,7 @@ def test_radius_join_equals_brute_force(spark, lat_range, lon_range, km, broadca
         left_rows += [(1000 + i, lat, -179.99) for i, lat, _ in left_rows[:50]]
     left = spark.createDataFrame(left_rows, "lid long, latitude double, longitude double")
     right = spark.createDataFrame(right_rows, "rid long, latitude double, longitude double")
-    got = radius_join(left, right, km, broadcast_rows=broadcast_rows).select("lid", "rid").collect()
+    got = radius_join(left, right, km).select("lid", "rid").collect()
     pairs = [(r[0], r[1]) for r in got]
     assert len(pairs) == len(set(pairs)), "a pair met in two cells"
     assert set(pairs) == _brute(left, right, km)
@@ -55,18 +54,16 @@ def test_radius_join_edges_and_nulls(spark):
     assert got[(1, 10)] == pytest.approx(1.990389, abs=1e-6)
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_radius_join_plan_has_no_nested_loop(spark, broadcast_rows):
+def test_radius_join_plan_has_no_nested_loop(spark):
     left = spark.createDataFrame(_points(50, 3, (43.6, 43.7), (-79.5, -79.3)),
                                  "lid long, latitude double, longitude double")
     right = spark.createDataFrame(_points(50, 4, (43.6, 43.7), (-79.5, -79.3)),
                                   "rid long, latitude double, longitude double")
-    joined = radius_join(left, right, 2.0, broadcast_rows=broadcast_rows)
+    joined = radius_join(left, right, 2.0)
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    if broadcast_rows:
-        assert "BroadcastHashJoin" in plan
+    assert "_cell_part" in plan
 
 
 def test_within_of_point(spark):

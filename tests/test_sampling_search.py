@@ -12,7 +12,7 @@ from stayscope.plans import search
 def test_hash_thresholds():
     assert sampling.hash_threshold(0.1) == "1999999a"
     assert sampling.hash_threshold(0.8) == "cccccccd"
-    assert sampling.hash_threshold(1.0) == "ffffffff"
+    assert sampling.hash_threshold(1.0) > "ffffffff"
 
 
 def test_bernoulli_sample_sizes(spark, small_dir):
@@ -28,6 +28,23 @@ def test_bernoulli_sample_sizes(spark, small_dir):
             sorted(map(tuple, drawn.collect()))
 
 
+def test_sample_is_the_same_for_every_use(spark, small_dir):
+    """Small partitions, merged differently for each set of columns, don't change who is drawn."""
+    settings = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40000",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        drawn = jobs.sample_listings(spark, small_dir)
+        ids = {r["id"] for r in drawn.select("id").collect()}
+        assert ids and ids == {r["id"] for r in drawn.collect()}
+        assert {r["id"] for r in jobs.feature_table_sampled(spark, small_dir).collect()} <= ids
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_search_bounds_are_strict(spark):
     cols = ("id latitude longitude bathrooms bedrooms beds review_scores_rating "
             "review_scores_location num_businesses_in_neighborhood num_crimes_in_neighborhood "

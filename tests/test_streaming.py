@@ -147,3 +147,7 @@ def test_upsert_is_order_free_and_replay_safe(spark, odd_dir, tmp_path):
     deliveries.append(deliveries[0])            # a replay of a delivered date
     result = upsert_deliveries(spark, str(tmp_path / "current"), deliveries)
     assert _rows(result) == _rows(cleaning.current_listings(cleaned))
+    # in two calls, the second with a replay of the first's date
+    for part in (deliveries[:1], deliveries):
+        again = upsert_deliveries(spark, str(tmp_path / "in-two-calls"), part)
+    assert _rows(again) == _rows(result)
