@@ -25,11 +25,11 @@ from stayscope.sources.tables import read_table
 
 #: Most words in the dictionary that each task holds.
 DICTIONARY_WORDS = 200_000
-#: Texts of a task that are laid side by side at once, in bytes.
-CHUNK_BYTES = 8_000_000
+#: Texts of a task that are laid side by side at once, in bytes. Long texts allow many lanes only in large chunks.
+CHUNK_BYTES = 24_000_000
 #: Sixteenths of the training texts that each round of training reads; together all of them.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
-TRAIN_LANES, SCORE_LANES = 96, 512
+TRAIN_LANES, SCORE_LANES = 192, 512
 LEARNING_RATE = 0.01
 
 
