@@ -12,8 +12,19 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.functions.geo import NEIGHBOURHOOD_KM
 from stayscope.operators import sampling
-from stayscope.plans import cleaning, features, maps, profile, scoring, search, training
+from stayscope.operators.radius import bounding_box
+from stayscope.plans import (
+    cleaning,
+    exports,
+    features,
+    maps,
+    profile,
+    scoring,
+    search,
+    training,
+)
 from stayscope.session import scratch_path
 from stayscope.sources import files
 from stayscope.sources.tables import read_table
@@ -229,10 +240,9 @@ def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_linear_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the linear model fitted by plain gradient descent, saved."""
-    weights = training.fit_linear_sgd(feature_table(spark, data_dir))
-    training.save_linear_weights(weights, scratch_path(spark, "linear-sgd-weights"))
-    return weights
+    """Weights of the linear model fitted by plain gradient descent, saved as a model."""
+    return training.fit_linear_sgd(feature_table(spark, data_dir),
+                                   scratch_path(spark, "gradient-price-model"))
 
 
 def compare_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +250,17 @@ def compare_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_models(feature_table(spark, data_dir))
 
 
+def neighbourhood_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the linear model with and without nearby incidents and businesses."""
+    return training.feature_gain(feature_table(spark, data_dir))
+
+
+def select_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of seven candidate models; the best is saved."""
+    return training.select_model(feature_table(spark, data_dir),
+                                 scratch_path(spark, "selected-price-model"))
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: maximum, distinct values and rows."""
     return profile.feature_profile(feature_table(spark, data_dir))
@@ -278,25 +299,62 @@ def predict_request_prices(spark: SparkSession, data_dir: str) -> DataFrame:
                                   *_inputs(spark, data_dir))
 
 
+def price_requests_gradient_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of every request from the gradient-descent model, saved and loaded again."""
+    model_path = scratch_path(spark, "gradient-price-model")
+    training.fit_linear_sgd(feature_table(spark, data_dir), model_path)
+    return scoring.price_requests(PipelineModel.load(model_path),
+                                  read_table(spark, data_dir, "price_requests"),
+                                  *_inputs(spark, data_dir))
+
+
+def price_requests_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of every request, from raw listing lines by way of all saved steps."""
+    names = ("listing_lines", "businesses", "incidents", "price_requests")
+    return exports.price_from_exports(*(read_table(spark, data_dir, name) for name in names),
+                                      scratch_path(spark, "prices-from-exports"))
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input: the range in training and the requests outside it."""
+    return profile.feature_drift(feature_table(spark, data_dir),
+                                 request_neighbourhood_features(spark, data_dir))
+
+
 def request_neighbour_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings within 2 km of each price request."""
     return scoring.request_neighbour_listings(read_table(spark, data_dir, "price_requests"),
                                               current_listing_table(spark, data_dir))
 
 
+def _businesses_downtown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned businesses around the downtown point. Copies of a business are equal,
+    so the box can stand before cleaning, where it reaches the scan."""
+    box = bounding_box(*scoring.DOWNTOWN, NEIGHBOURHOOD_KM)
+    return cleaning.clean_businesses(read_table(spark, data_dir, "businesses").where(box))
+
+
+def _incidents_downtown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned incidents around the downtown point, as :func:`_businesses_downtown`."""
+    box = bounding_box(*scoring.DOWNTOWN, NEIGHBOURHOOD_KM, lat_col="lat", lon_col="long")
+    return cleaning.clean_incidents(read_table(spark, data_dir, "incidents").where(box))
+
+
 def businesses_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food businesses within 2 km of the downtown point."""
-    return scoring.businesses_near(cleaned_businesses(spark, data_dir))
+    return scoring.businesses_near(_businesses_downtown(spark, data_dir))
 
 
 def incidents_near_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents within 2 km of the downtown point."""
-    return scoring.incidents_near(cleaned_incidents(spark, data_dir))
+    return scoring.incidents_near(_incidents_downtown(spark, data_dir))
 
 
 def point_neighbourhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhood features around the downtown point, as one row."""
-    return scoring.point_summary(*_inputs(spark, data_dir))
+    return scoring.point_summary(current_listing_table(spark, data_dir),
+                                 _businesses_downtown(spark, data_dir),
+                                 _incidents_downtown(spark, data_dir))
 
 
 # ---------------------------------------------------------------- text round trips

@@ -181,15 +181,14 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
             .select(*l_payload, *r_payload, distance.alias(distance_col)))
 
 
-def within_of_point(df: DataFrame, lat: float, lon: float, km: float, *,
-                    lat_col: str = "latitude", lon_col: str = "longitude",
-                    distance_col: str = "distance_km",
-                    radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Rows of ``df`` within ``km`` of one fixed point, with their distance.
-
-    A bounding box in plain comparisons comes first, so the Parquet reader
-    can skip row groups by their min/max statistics; the exact haversine test
-    follows on the survivors.
+def bounding_box(lat: float, lon: float, km: float, *,
+                 lat_col: str = "latitude", lon_col: str = "longitude",
+                 radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Whether a row lies in a box around the circle of ``km`` around a point.
+
+    The plain comparisons reach the Parquet reader, which skips row groups by
+    their min/max statistics, if the condition stands before any aggregation
+    or de-duplication.
     """
     dlat = math.degrees(km / radius_km) * (1 + CELL_PAD)
     cos_lat = math.cos(math.radians(lat))
@@ -199,6 +198,18 @@ def within_of_point(df: DataFrame, lat: float, lon: float, km: float, *,
         dlon = math.degrees(math.asin(s / cos_lat)) * (1 + CELL_PAD)
         if dlon < 180 and -180 <= lon - dlon and lon + dlon <= 180:
             box = box & F.col(lon_col).between(lon - dlon, lon + dlon)
+    return box
+
+
+def within_of_point(df: DataFrame, lat: float, lon: float, km: float, *,
+                    lat_col: str = "latitude", lon_col: str = "longitude",
+                    distance_col: str = "distance_km",
+                    radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Rows of ``df`` within ``km`` of one fixed point, with their distance.
+
+    The bounding box comes first; the exact haversine test follows on the survivors.
+    """
+    box = bounding_box(lat, lon, km, lat_col=lat_col, lon_col=lon_col, radius_km=radius_km)
     distance = haversine_km(F.lit(lat), F.lit(lon), F.col(lat_col), F.col(lon_col), radius_km)
     return (df.where(box)
             .withColumn(distance_col, distance)

@@ -13,11 +13,13 @@ and a rerun or a recomputed partition assigns the same parts.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -25,7 +27,8 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +49,14 @@ TRAIN_FRACTION = 0.8
 
 ALGORITHMS = ("linear", "tree", "forest", "boosted")
 
+# Positions in FEATURE_ORDER left to the model, by what is left out.
+FEATURE_SETS = {
+    "all": (0, 1, 2, 3, 4, 5, 6, 7),
+    "without_incidents": (0, 1, 2, 3, 4, 5, 7),
+    "without_businesses": (0, 1, 2, 3, 4, 6),
+    "without_neighbourhood": (0, 1, 2, 3, 4),
+}
+
 # Gradient-descent settings of the linear model fitted by plain SGD.
 SGD_ITERATIONS = 100_000
 SGD_STEP = 6e-8
@@ -77,11 +88,10 @@ def _cached_parts(features: DataFrame) -> DataFrame:
     """The split rows, cached for the learners' repeated passes.
 
     Learners iterate over their input many times, with a fixed cost per
-    partition and pass, so the rows are first coalesced (without a shuffle)
-    to at most one partition per task slot of the cluster.
+    partition and pass. Shuffling the rows by id lets adaptive execution size
+    the partitions by their bytes, without narrowing the joins before.
     """
-    slots = features.sparkSession.sparkContext.defaultParallelism
-    return split_parts(features).coalesce(slots).persist(StorageLevel.MEMORY_AND_DISK)
+    return split_parts(features).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def regressor(algorithm: str):
@@ -102,15 +112,20 @@ def regressor(algorithm: str):
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 
-def price_pipeline(algorithm: str) -> Pipeline:
+def price_stages(estimator: Estimator) -> list:
     """Assemble raw features, scale them by the fixed divisors, regress."""
-    return Pipeline(stages=[
+    return [
         VectorAssembler(inputCols=list(FEATURE_ORDER), outputCol="raw_features",
                         handleInvalid="error"),
         ElementwiseProduct(scalingVec=Vectors.dense([1.0 / d for d in FEATURE_DIVISORS]),
                            inputCol="raw_features", outputCol="features"),
-        regressor(algorithm),
-    ])
+        estimator,
+    ]
+
+
+def price_pipeline(algorithm: str) -> Pipeline:
+    """The stages of one algorithm with its fixed settings."""
+    return Pipeline(stages=price_stages(regressor(algorithm)))
 
 
 def _squared_errors(model: PipelineModel, parts: DataFrame) -> DataFrame:
@@ -230,29 +245,99 @@ def sgd_weights(gram: np.ndarray, xty: np.ndarray, n: int,
     return w
 
 
-def fit_linear_sgd(features: DataFrame) -> DataFrame:
-    """(feature, weight) of the no-intercept linear model fitted by plain SGD on all examples."""
+def linear_model(weights: Sequence[float]) -> PipelineModel:
+    """The model with one given weight per scaled feature and no intercept.
+
+    It takes raw features and is saved and loaded like a fitted pipeline.
+    """
+    terms = " + ".join(f"{name} / {divisor}D * ({float(weight)!r}D)" for name, divisor, weight
+                       in zip(FEATURE_ORDER, FEATURE_DIVISORS, weights))
+    return PipelineModel([SQLTransformer(
+        statement=f"SELECT *, {terms} AS prediction FROM __THIS__")])
+
+
+def fit_linear_sgd(features: DataFrame, model_path: str | None = None) -> DataFrame:
+    """(feature, weight) of the no-intercept linear model fitted by plain SGD on all examples.
+
+    The model is saved to ``model_path`` when one is given.
+    """
     weights = sgd_weights(*gram_statistics(training_examples(features)))
+    if model_path:
+        linear_model(weights).write().save(model_path)
     return features.sparkSession.createDataFrame(
         [(i, float(w)) for i, w in enumerate(weights)], "feature int, weight double")
 
 
-def save_linear_weights(weights: DataFrame, path: str) -> None:
-    """Save (feature, weight) rows as a small Parquet table; fails if the path exists."""
-    weights.coalesce(1).write.mode("errorifexists").parquet(path)
+# ---------------------------------------------------------------- what the neighbourhood adds
 
 
-def load_linear_weights(spark: SparkSession, path: str) -> list[float]:
-    """Weights saved by :func:`save_linear_weights`, in feature order."""
-    rows = spark.read.parquet(path).orderBy("feature").collect()
-    return [r["weight"] for r in rows]
+def feature_gain(features: DataFrame) -> DataFrame:
+    """Error of the linear model with and without its neighbourhood features.
+
+    One row per entry of ``FEATURE_SETS``: least squares without intercept over
+    those features, fitted on the train part and measured on both. An empty part
+    has no error. All fits share one pass over the examples, all errors another.
+    """
+    parts = hash_split(training_examples(features), "id", TRAIN_FRACTION, SPLIT_SEED).persist()
+    try:
+        gram, xty, _ = gram_statistics(parts.where(F.col("part") == "train"))
+        errors = []
+        for name, kept in FEATURE_SETS.items():
+            weights = np.linalg.lstsq(gram[np.ix_(kept, kept)], xty[list(kept)], rcond=None)[0]
+            prediction = sum(F.col(f"f{i}") * float(w) for i, w in zip(kept, weights))
+            error = F.pow(F.col("label") - prediction, 2)
+            errors += [F.avg(F.when(F.col("part") == part, error)).alias(f"{name}_{part}")
+                       for part in ("train", "test")]
+        sizes = [F.count_if(F.col("part") == part).alias(part) for part in ("train", "test")]
+        found = parts.agg(*sizes, *errors).first()
+    finally:
+        parts.unpersist()
+    return features.sparkSession.createDataFrame(
+        [(name, found["train"], found["test"], found[f"{name}_train"], found[f"{name}_test"])
+         for name in FEATURE_SETS],
+        "feature_set string, train_rows bigint, test_rows bigint, train_mse double, test_mse double")
+
+
+# ---------------------------------------------------------------- choosing a model
+
+
+def candidate_regressors() -> dict[str, Estimator]:
+    """The algorithms and sizes that :func:`select_model` compares."""
+    return {
+        "linear": regressor("linear"),
+        "tree_3": regressor("tree").setMaxDepth(3),
+        "tree_5": regressor("tree"),
+        "forest_30": regressor("forest"),
+        "forest_60": regressor("forest").setNumTrees(60),
+        "boosted_10": regressor("boosted"),
+        "boosted_20": regressor("boosted").setMaxIter(20),
+    }
 
 
-def linear_prediction(weights: list[float]) -> "F.Column":
-    """Prediction column of a linear model over raw features (scaled inside)."""
-    terms = [F.col(name) / divisor * w
-             for name, divisor, w in zip(FEATURE_ORDER, FEATURE_DIVISORS, weights)]
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
+def select_model(features: DataFrame, model_path: str, folds: int = 3,
+                 parallelism: int = 4) -> DataFrame:
+    """Cross-validate all candidates, refit the best on the train part and save it.
+
+    One row per candidate: (candidate, cv_mse, chosen, test_mse). Only the chosen
+    one is measured on the test part. ``parallelism`` models are fitted at a time.
+    """
+    candidates = candidate_regressors()
+    pipeline = Pipeline(stages=[])
+    validator = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=[{pipeline.stages: price_stages(r)} for r in candidates.values()],
+        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="mse"),
+        numFolds=folds, foldCol="fold", parallelism=parallelism)
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "id"), F.lit(folds)).cast("int")
+    parts = _cached_parts(features)
+    try:
+        found = validator.fit(parts.where(F.col("part") == "train").withColumn("fold", fold))
+        found.bestModel.write().save(model_path)
+        test_mse = part_metrics(found.bestModel, parts).where(F.col("split") == "test").first()
+    finally:
+        parts.unpersist()
+    best = int(np.argmin(found.avgMetrics))
+    return features.sparkSession.createDataFrame(
+        [(name, float(mse), i == best, test_mse["mse"] if i == best and test_mse else None)
+         for i, (name, mse) in enumerate(zip(candidates, found.avgMetrics))],
+        "candidate string, cv_mse double, chosen boolean, test_mse double")

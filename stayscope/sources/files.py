@@ -80,12 +80,12 @@ def read_business_json(spark: SparkSession, path: str,
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     """Incident export files, read by field position, as rows of the incidents table.
 
-    Header lines are dropped wherever they recur, whatever their names: in
+    Header lines are dropped wherever they stand, whatever their names: in
     place of the row id and the report date, which every record has, they hold
-    words.
+    words. A quoted field may span lines, so each file is read by one task.
     """
     df = (spark.read.schema(INCIDENT_FILE_SCHEMA)
-          .option("header", "true").option("escape", '"').option("mode", "PERMISSIVE")
+          .options(header="false", escape='"', mode="PERMISSIVE", multiLine="true")
           .csv(path))
     return df.where("objectid IS NOT NULL OR reporteddate IS NOT NULL").select(INCIDENT_SCHEMA.names)
 
@@ -147,7 +147,8 @@ def read_feature_text(spark: SparkSession, path: str) -> DataFrame:
 # fields may hold line breaks, so snapshots are read in multi-line mode (one
 # task per part file, and the writer makes one part file per partition).
 _SNAPSHOT_OPTIONS = {"sep": "\t", "header": "true", "escape": '"', "nullValue": "\\N",
-                     "multiLine": "true"}
+                     "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
 _LABEL_JOIN = ", "
 
 

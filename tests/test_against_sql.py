@@ -54,6 +54,7 @@ CASES = [
     (jobs.train_test_split, training_sql.TRAIN_TEST_SPLIT_SQL),
     (jobs.feature_profile, training_sql.FEATURE_PROFILE_SQL),
     (jobs.request_neighbourhood_features, scoring_sql.REQUEST_FEATURES_SQL),
+    (jobs.request_feature_drift, training_sql.REQUEST_FEATURE_DRIFT_SQL),
     (jobs.request_neighbour_listings, scoring_sql.REQUEST_NEIGHBOUR_LISTINGS_SQL),
     (jobs.businesses_near_point, scoring_sql.BUSINESSES_NEAR_POINT_SQL),
     (jobs.incidents_near_point, scoring_sql.INCIDENTS_NEAR_POINT_SQL),

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stayscope import jobs
-from stayscope.plans import scoring, training
+from stayscope.plans import cleaning, features, profile, scoring, training
 
 
 @pytest.fixture(scope="module")
@@ -83,10 +83,74 @@ def test_sgd_matches_a_direct_loop(spark, features_01, tmp_path):
         if stop:
             break
     assert np.allclose(w, v, rtol=1e-9, atol=1e-15)
-    weights = training.fit_linear_sgd(features_01)
     path = str(tmp_path / "sgd")
-    training.save_linear_weights(weights, path)
-    assert training.load_linear_weights(spark, path) == pytest.approx(list(w), rel=1e-12)
+    weights = [r["weight"] for r in training.fit_linear_sgd(features_01, path).orderBy("feature").collect()]
+    assert weights == pytest.approx(list(w), rel=1e-12)
+    # the saved model takes raw features
+    priced = PipelineModel.load(path).transform(training.complete_features(features_01, 1000.0))
+    prices = {r["id"]: r["prediction"] for r in priced.collect()}
+    assert prices == pytest.approx({r["id"]: float(np.dot(f, w)) for r, f in zip(rows, x)}, rel=1e-9)
+
+
+def test_feature_gain_is_least_squares_per_set(spark, features_01):
+    gain = {r["feature_set"]: r for r in training.feature_gain(features_01).collect()}
+    assert set(gain) == set(training.FEATURE_SETS)
+    rows = training.hash_split(training.training_examples(features_01), "id", 0.8, 11).collect()
+    for name, kept in training.FEATURE_SETS.items():
+        x, y = {}, {}
+        for part in ("train", "test"):
+            x[part] = np.array([[r[f"f{i}"] for i in kept] for r in rows if r["part"] == part])
+            y[part] = np.array([r["label"] for r in rows if r["part"] == part])
+            assert gain[name][f"{part}_rows"] == len(y[part])
+        w = np.linalg.lstsq(x["train"], y["train"], rcond=None)[0]
+        for part in ("train", "test"):
+            expected = np.mean((y[part] - x[part] @ w) ** 2)
+            assert gain[name][f"{part}_mse"] == pytest.approx(expected, rel=1e-6)
+        assert gain[name]["train_mse"] >= gain["all"]["train_mse"] * (1 - 1e-9)
+
+
+def test_feature_gain_and_profile_of_no_rows(spark, features_01):
+    none = features_01.limit(0)
+    for r in training.feature_gain(none).collect():
+        assert (r["train_rows"], r["test_rows"], r["train_mse"], r["test_mse"]) == (0, 0, None, None)
+    rows = profile.feature_profile(none).collect()
+    assert {(r["feature"], r["rows"], r["max_value"]) for r in rows} == \
+        {(name, 0, None) for name in profile.PROFILE_FEATURES}
+
+
+def test_selected_model_reproduces_its_error(spark, features_01, tmp_path):
+    path = str(tmp_path / "selected")
+    rows = training.select_model(features_01, path).collect()
+    assert [r["candidate"] for r in rows] == list(training.candidate_regressors())
+    chosen, = (r for r in rows if r["chosen"])
+    assert chosen["cv_mse"] == min(r["cv_mse"] for r in rows)
+    assert [r["test_mse"] for r in rows if not r["chosen"]] == [None] * 6
+    again = training.part_metrics(PipelineModel.load(path), training.split_parts(features_01))
+    assert {r["split"]: r["mse"] for r in again.collect()}["test"] == pytest.approx(chosen["test_mse"])
+
+
+def test_prices_from_exports_follow_least_squares(spark, small_dir):
+    """The saved steps give the same prices as weights fitted here on the unsaved tables."""
+    lines = cleaning.clean_listing_lines(spark.read.parquet(f"{small_dir}/listing_lines.parquet"))
+    inputs = (cleaning.current_listings(lines), *jobs._inputs(spark, small_dir)[1:])
+    examples = training.hash_split(
+        training.training_examples(features.feature_table(*inputs)), "id", 0.8, 11)
+    rows = examples.where("part = 'train'").collect()
+    w = np.linalg.lstsq(np.array([[r[f"f{i}"] for i in range(8)] for r in rows]),
+                        np.array([r["label"] for r in rows]), rcond=None)[0]
+    requests = spark.read.parquet(f"{small_dir}/price_requests.parquet")
+    expected = {}
+    for request_id, *values in scoring.request_features(requests, *inputs).collect():
+        expected[request_id] = None if None in values else float(
+            np.dot(np.array(values, dtype=float) / np.array(training.FEATURE_DIVISORS), w))
+    prices = {r["request_id"]: r["predicted_price"]
+              for r in jobs.price_requests_from_exports(spark, small_dir).collect()}
+    assert prices.keys() == expected.keys()
+    for request_id, price in prices.items():
+        if expected[request_id] is None:
+            assert price is None
+        else:
+            assert price == pytest.approx(expected[request_id], rel=1e-6, abs=1e-6)
 
 
 def test_prediction_nulls_and_scores(spark, small_dir, tmp_path):

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from stayscope import jobs
+from stayscope.plans import scoring, training
 
 FORBIDDEN = ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython",
              "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -30,6 +31,25 @@ def test_no_nested_loops_or_python(spark, small_dir, job, broadcast_bytes):
         assert word not in plan, f"{word} in the plan of {job.__name__}"
 
 
+@pytest.mark.parametrize("job, column", [(jobs.businesses_near_point, "latitude"),
+                                         (jobs.incidents_near_point, "lat")])
+def test_point_filters_reach_the_scan(spark, small_dir, job, column):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(job(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert f"GreaterThanOrEqual({column}," in pushed and f"LessThanOrEqual({column}," in pushed
+
+
+def test_requests_are_priced_by_one_radius_join(spark, small_dir):
+    model = training.linear_model([1.0] * 8)
+    features = jobs.request_neighbourhood_features(spark, small_dir)
+    joins = [_plan(df).count("_cell_part") for df in (features, scoring.predict_prices(model, features))]
+    assert joins[0] == joins[1] > 0
+
+
 def test_scans_are_pruned_and_filtered(spark, small_dir):
     plan = _plan(jobs.feature_table(spark, small_dir))
     assert "PushedFilters: [IsNotNull(city), IsNotNull(state), EqualTo(city,Toronto)" in plan

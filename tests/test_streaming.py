@@ -107,11 +107,13 @@ def test_price_request_stream_drops_retries(spark, odd_dir, tmp_path):
     inputs = jobs._inputs(spark, odd_dir)
     training.fit_and_evaluate(features.feature_table(*inputs), "linear", model_path)
     model = PipelineModel.load(model_path)
+    scoring.neighbourhood_points(*inputs).write.parquet(str(tmp_path / "points"))
+    points = spark.read.parquet(str(tmp_path / "points"))
     source = lambda: stream_parquet(spark, landing + "/*", max_files_per_trigger=1)
-    incremental.start_price_scoring(source(), model, *inputs, out, cp).awaitTermination()
+    incremental.start_price_scoring(source(), model, points, out, cp).awaitTermination()
     # the rest arrives, with retries of requests already scored
     _land(requests, landing, "part=1")
-    incremental.start_price_scoring(source(), model, *inputs, out, cp).awaitTermination()
+    incremental.start_price_scoring(source(), model, points, out, cp).awaitTermination()
     streamed = spark.read.parquet(out).drop("batch")
     assert streamed.count() == requests.select("request_id").distinct().count()
     expected = scoring.predict_prices(model, scoring.request_features(requests, *inputs))
