@@ -47,6 +47,10 @@ MAX_PRICE = 1000.0
 SPLIT_SEED = 11
 TRAIN_FRACTION = 0.8
 
+# Partitions of the cached training rows, one short row per listing; pass more for
+# hundreds of millions of listings.
+TRAINING_PARTITIONS = 16
+
 ALGORITHMS = ("linear", "tree", "forest", "boosted")
 
 # Positions in FEATURE_ORDER left to the model, by what is left out.
@@ -84,14 +88,14 @@ def split_parts(features: DataFrame, max_price: float | None = MAX_PRICE,
     return hash_split(complete_features(features, max_price), "id", train_fraction, seed)
 
 
-def _cached_parts(features: DataFrame) -> DataFrame:
+def _cached_parts(features: DataFrame, partitions: int) -> DataFrame:
     """The split rows, cached for the learners' repeated passes.
 
     Learners iterate over their input many times, with a fixed cost per
-    partition and pass. Shuffling the rows by id lets adaptive execution size
-    the partitions by their bytes, without narrowing the joins before.
+    partition and pass, so the rows are shuffled into few partitions. The joins
+    before keep their own number.
     """
-    return split_parts(features).repartition("id").persist(StorageLevel.MEMORY_AND_DISK)
+    return split_parts(features).repartition(partitions, "id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def regressor(algorithm: str):
@@ -139,10 +143,10 @@ def part_metrics(model: PipelineModel, parts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("sq").alias("mse")))
 
 
-def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None
-              ) -> PipelineModel:
+def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None,
+              partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
     """Fit one algorithm on the train part of the split and save it when a path is given."""
-    parts = _cached_parts(features)
+    parts = _cached_parts(features, partitions)
     try:
         model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
     finally:
@@ -152,8 +156,8 @@ def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None
     return model
 
 
-def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None = None
-                     ) -> tuple[PipelineModel, DataFrame]:
+def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None = None,
+                     partitions: int = TRAINING_PARTITIONS) -> tuple[PipelineModel, DataFrame]:
     """Fit one algorithm on the train part; return the model and its metrics.
 
     The split rows are persisted while the model trains (tree learners scan
@@ -161,7 +165,7 @@ def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None
     model is saved to ``model_path`` when one is given.
     """
     spark = features.sparkSession
-    parts = _cached_parts(features)
+    parts = _cached_parts(features, partitions)
     try:
         model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
         metrics = part_metrics(model, parts).collect()
@@ -173,10 +177,10 @@ def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None
         [(r["split"], r["rows"], r["mse"]) for r in metrics], _METRICS_SCHEMA)
 
 
-def compare_models(features: DataFrame) -> DataFrame:
+def compare_models(features: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Held-out error of every algorithm and of the mean-price baseline on one split."""
     spark = features.sparkSession
-    parts = _cached_parts(features)
+    parts = _cached_parts(features, partitions)
     try:
         train = parts.where(F.col("part") == "train")
         test = parts.where(F.col("part") == "test")
@@ -315,7 +319,7 @@ def candidate_regressors() -> dict[str, Estimator]:
 
 
 def select_model(features: DataFrame, model_path: str, folds: int = 3,
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int = 4, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Cross-validate all candidates, refit the best on the train part and save it.
 
     One row per candidate: (candidate, cv_mse, chosen, test_mse). Only the chosen
@@ -329,7 +333,7 @@ def select_model(features: DataFrame, model_path: str, folds: int = 3,
         evaluator=RegressionEvaluator(labelCol=LABEL, metricName="mse"),
         numFolds=folds, foldCol="fold", parallelism=parallelism)
     fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "id"), F.lit(folds)).cast("int")
-    parts = _cached_parts(features)
+    parts = _cached_parts(features, partitions)
     try:
         found = validator.fit(parts.where(F.col("part") == "train").withColumn("fold", fold))
         found.bestModel.write().save(model_path)
