@@ -5,7 +5,7 @@ Parquet and read back as the documents of the next. All but the last return the
 columns they got:
 
 1. language id: fills in missing languages; texts without any letter go.
-2. line dedup: passages of lines that stand in an earlier document are deleted.
+2. line dedup: passages that stand in an earlier document, line for line, are deleted.
 3. near-duplicates: one document of each group of near copies stays.
 4. decontamination: documents with too much benchmark text go.
 5. packing: the pieces of all remaining documents in sequences of 1,024 tokens.
@@ -40,7 +40,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without later repeats of two or more lines; n_chars follows the text."""
+    """All documents, without later repeats of lines; n_chars follows the text."""
     cut = line_dedup.remove_repeated_lines(_set_aside(docs, "doc_id", "text"))
     return _restored(cut, docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 

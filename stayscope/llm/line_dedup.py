@@ -1,10 +1,11 @@
 """Removal of repeated passages of lines, found by winnowing.
 
 Every window of consecutive lines has the smallest of its line hashes as
-fingerprint, so equal passages are sure to share one. Only windows whose
-fingerprint lies at several places are compared. A window that stands earlier
-somewhere is a repeat. Repeats that overlap make up one run, however long, and
-all of it is deleted.
+fingerprint, so equal passages are sure to share one. A line as long as a
+paragraph is also a window of its own. Only windows whose fingerprint lies at
+several places are compared. A window that stands earlier somewhere is a
+repeat. Repeats that overlap make up one run, however long, and all of it is
+deleted.
 """
 
 from __future__ import annotations
@@ -20,32 +21,36 @@ from pyspark.sql import functions as F
 from stayscope.llm.shared import map_batches, small_batches, with_fields
 from stayscope.sources.tables import read_table
 
-#: Shorter repeated passages stay.
-WINDOW_LINES = 2
+#: Shorter repeated passages stay, unless they are a line of so many words.
+WINDOW_LINES, LONG_LINE_WORDS = 2, 50
 CHUNK_BYTES = 4_000_000
 
 
-def _windows(size: int):
+def _windows(size: int, words: int):
     """Per text: its windows of lines with text, as first and last line, fingerprint's place and hash, and content."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", CHUNK_BYTES):
             columns: list[list[np.ndarray]] = [[] for _ in range(6)]
             for row, text in enumerate(batch["text"].to_pylist()):
                 lines = [(i, line) for i, line in enumerate(text.split("\n")) if line.strip()] if text else []
-                if len(lines) < size:
-                    continue
                 hashes = np.array([xxhash.xxh64_intdigest(line) for _, line in lines], np.uint64)
-                shown = np.lib.stride_tricks.sliding_window_view(hashes, size)
-                number = np.array([i for i, _ in lines])
-                least = shown.shape[1] - 1 - shown[:, ::-1].argmin(1)  # the last of equal ones
-                content = shown[:, 0].copy()
-                for other in range(1, size):
-                    content = content * np.uint64(0x9E3779B97F4A7C15) + shown[:, other]  # tells orders apart
-                every = np.arange(len(shown))
-                for column, part in zip(columns, (
-                        np.full(len(shown), row), number[every], number[every + size - 1], number[every + least],
-                        shown[every, least].view(np.int64), content.view(np.int64))):
-                    column.append(part)
+                number = np.array([i for i, _ in lines], np.int64)
+                alone = [at for at, (_, line) in enumerate(lines)
+                         if len(line) >= 2 * words - 1 and len(line.split()) >= words]
+                found = [(number[alone], number[alone], number[alone], hashes[alone], hashes[alone])] if alone else []
+                if len(lines) >= size:
+                    shown = np.lib.stride_tricks.sliding_window_view(hashes, size)
+                    least = shown.shape[1] - 1 - shown[:, ::-1].argmin(1)  # the last of equal ones
+                    content = shown[:, 0].copy()
+                    for other in range(1, size):
+                        content = content * np.uint64(0x9E3779B97F4A7C15) + shown[:, other]  # tells orders apart
+                    every = np.arange(len(shown))
+                    found.append((number[every], number[every + size - 1], number[every + least],
+                                  shown[every, least], content))
+                for first, last, place, fingerprint, content in found:
+                    for column, part in zip(columns, (np.full(len(first), row), first, last, place,
+                                                      fingerprint.view(np.int64), content.view(np.int64))):
+                        column.append(part)
             owner, *rest = (np.concatenate(c) if c else np.empty(0, np.int64) for c in columns)
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c].take(pa.array(owner, pa.int64())) for c in ("doc_id", "body")),
@@ -54,10 +59,10 @@ def _windows(size: int):
     return listed
 
 
-def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
+def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES, words: int = LONG_LINE_WORDS) -> DataFrame:
     """(doc_id, body, first, last): windows of lines that stand earlier, by doc_id and line."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    windows = map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("body")), _windows(size),
+    windows = map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("body")), _windows(size, words),
                           f"doc_id {kind}, body long, first long, last long, place long, fingerprint long, content long")
     # One fingerprint may serve several windows of a text, so its places are counted, not its windows.
     at = F.struct("doc_id", "body", "place")
@@ -69,16 +74,17 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
             .select("doc_id", "body", "first", "last"))
 
 
-def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """Every row of ``docs``, its text without later repeats of passages of ``size`` or more lines.
+def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, words: int = LONG_LINE_WORDS) -> DataFrame:
+    """Every row of ``docs``, its text without later repeats of passages.
 
+    A passage is ``size`` or more lines, or one line of ``words`` or more words.
     The copy in the document with the smallest doc_id stays (null ids come
     first). Adds n_lines and n_removed, replacing columns of these names. Lines
     without text don't count, and go only from inside a repeat. Rows equal in
     id and text are one document and treated alike. A null text stays null; a
     text of repeats only becomes empty.
     """
-    removed = (repeated_windows(docs, size).groupBy("doc_id", "body")
+    removed = (repeated_windows(docs, size, words).groupBy("doc_id", "body")
                .agg(F.collect_set(F.struct("first", "last")).alias("removed_windows"))
                .withColumnsRenamed({"doc_id": "removed_id", "body": "removed_body"}))
     names, schema = with_fields(docs, "n_lines long, n_removed long")
@@ -103,5 +109,5 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFram
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without later repeats of two or more lines."""
+    """All documents without later repeats of two or more lines, or of one line of 50 or more words."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))

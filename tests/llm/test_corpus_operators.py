@@ -255,6 +255,14 @@ def test_later_repeats_of_lines_go(spark, empty):
     assert line_dedup.remove_repeated_lines(empty.select("doc_id", "text")).count() == 0
 
 
+def test_later_repeats_of_a_long_line_go(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(49))
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, long), (4, f"{short}\ne"), (5, short), (6, f"{long}\nb"), (7, f"{long} x")]
+    got = dict(map(tuple, line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+                   .select("doc_id", "text").collect()))
+    assert got == {1: rows[0][1], 2: "c\nd", 3: "", 4: rows[3][1], 5: short, 6: "", 7: f"{long} x"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
     data_dir = os.path.join(data_root, "sf0.001")
