@@ -27,6 +27,8 @@ REGISTRIES = ("ac", "co", "com", "edu", "gov", "net", "org")
 #: Standard deviations that the blocked share must lie above one half.
 CERTAINTY = 1.645
 LEVELS = ("suffix", "domain", "host")
+#: Parts that each host's pages are dealt into, as one host may have a large share of all.
+HOST_PARTS = 16
 
 
 def host_of(url: Column) -> Column:
@@ -110,7 +112,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     judged = judged.withColumn("ruled", verdicts[F.col("rule")])
     outcomes = judged.select("host", (F.col("ruled") == "block").cast("long").alias("outcome"))
     earned = F.when(F.col("blocked_at_least") > 0.5, "block").otherwise("allow")
-    return judged.join(host_reputations(outcomes), "host").select(
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long")))
+    reputations = host_reputations(outcomes).withColumn("part", parts)
+    dealt = judged.withColumn("part", F.pmod(F.xxhash64("page_id", "path"), F.lit(HOST_PARTS)))
+    return dealt.join(reputations, ["host", "part"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", earned).alias("verdict"), "blocked_share")
 
 
