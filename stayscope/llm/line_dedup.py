@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.llm.shared import map_batches, small_batches, with_fields
+from stayscope.llm.shared import map_batches, small_batches, stored, with_fields
 from stayscope.sources.tables import read_table
 
 #: Shorter repeated passages stay, unless they are a line of so many words.
@@ -62,8 +62,9 @@ def _windows(size: int, words: int):
 def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES, words: int = LONG_LINE_WORDS) -> DataFrame:
     """(doc_id, body, first, last): windows of lines that stand earlier, by doc_id and line."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    windows = map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("body")), _windows(size, words),
-                          f"doc_id {kind}, body long, first long, last long, place long, fingerprint long, content long")
+    windows = stored(map_batches(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("body")), _windows(size, words),
+        f"doc_id {kind}, body long, first long, last long, place long, fingerprint long, content long"), "line-windows")
     # One fingerprint may serve several windows of a text, so its places are counted, not its windows.
     at = F.struct("doc_id", "body", "place")
     several = windows.groupBy("fingerprint").agg(F.min(at).alias("a"), F.max(at).alias("b")).filter("a != b")
