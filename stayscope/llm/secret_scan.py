@@ -5,8 +5,8 @@ encoding they seem to have: are all its characters equally frequent
 (chi-squared), are runs above and below the middle as long as by chance, and do
 neighbours not depend on each other (serial correlation)? A random string's
 combined p-value is uniform, an ordinary word's is near 0. So the upper half of
-the p-values, counted over all texts for each encoding and length, says how
-many strings are random, and how many below any bar aren't: the bar is the
+the p-values, counted over the distinct strings of each encoding and length, says how
+many are random, and how many below any bar aren't: the bar is the
 lowest that keeps false discoveries to a given share.
 """
 
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,24 +91,51 @@ def _written(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
+def _lowest(counts: np.ndarray, false_share: float) -> np.ndarray:
+    """The bins from which on at most so large a share of the counted strings isn't random."""
+    above = counts[::-1].cumsum()[::-1]
+    false = above - _random(counts) * np.arange(BINS, 0, -1) / BINS + 1  # one more, as few strings prove little
+    return np.flatnonzero((above > 0) & (false <= false_share * above))
+
+
+def _random(counts: np.ndarray) -> float:
+    """How many of the counted strings are random: twice those in the upper half."""
+    return 2 * counts[BINS // 2:].sum()
+
+
 def bars(tested: DataFrame, false_share: float = FALSE_SHARE) -> dict[str, float]:
     """The lowest p-value that counts as random, for each stratum of encoding and length.
 
-    ``tested``: (stratum, p) of every string in the corpus. Strata in which
-    even the highest bar lets through too many false discoveries have none.
+    ``tested``: (stratum, string, p) of every string in the corpus, ``string``
+    being its hash; copies count once. A stratum with few random strings may
+    take the bar of its encoding's other lengths, or of all strings where these
+    have few as well. It is raised until the stratum's own strings above it may be
+    random or are a chance few. Without any bar, nothing in a stratum counts as random.
     """
     cell = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).cast("int")
+    distinct = tested.select("stratum", "string", cell.alias("bin")).distinct()
     table: dict[str, np.ndarray] = {}
-    for row in tested.groupBy("stratum", cell.alias("bin")).count().collect():
+    for row in distinct.groupBy("stratum", "bin").count().collect():
         table.setdefault(row.stratum, np.zeros(BINS))[row.bin] = row["count"]
+    encodings: dict[str, np.ndarray] = {}
+    for stratum, counts in table.items():
+        encoding = stratum.split("/")[0]
+        encodings[encoding] = encodings.get(encoding, 0) + counts
+    everything = sum(encodings.values())
+    enough = 1 / false_share ** 2  # with fewer, chance alone moves the estimate by more than the share
     out = {}
     for stratum, counts in table.items():
-        random = 2 * counts[BINS // 2:].sum() / BINS  # expected in each bin
-        above = counts[::-1].cumsum()[::-1]
-        false = above - random * np.arange(BINS, 0, -1) + 1  # one more, as a small stratum proves little
-        good = np.flatnonzero((above > 0) & (false <= false_share * above))
-        if len(good) and random:
-            out[stratum] = int(good[0]) / BINS
+        found = list(_lowest(counts, false_share)[:1])
+        if _random(counts) < enough:
+            near = encodings[stratum.split("/")[0]]
+            lent = _lowest(near if _random(near) >= enough else everything, false_share)[:1]
+            above = counts[::-1].cumsum()[::-1]
+            surplus = above - _random(counts) * np.arange(BINS, 0, -1) / BINS
+            fits = np.flatnonzero(surplus <= false_share * above + 2 * np.sqrt(above))
+            # What lies in the lowest bin looks ordinary, unless its own stratum says otherwise.
+            found += [fits[fits >= max(bar, 1)][0] for bar in lent if (fits >= max(bar, 1)).any()]
+        if found:
+            out[stratum] = int(min(found)) / BINS
     return out
 
 
@@ -128,6 +156,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
                     if not any(a < end and start < b for _, a, b in base):
                         encoding, p = randomness(match[0])
                         tested.append({"start": start, "end": end, "p": p,
+                                       "string": int.from_bytes(xxhash.xxh64_digest(match[0]), "big", signed=True),
                                        "stratum": f"{encoding}/{min(7, (end - start).bit_length())}"})
                 kinds = [kind for kind, _, _ in base]
                 written = _written(base)
@@ -138,14 +167,14 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
 
     span = [("start", pa.int64()), ("end", pa.int64())]
     types = [*[pa.int64()] * 3, pa.string(), pa.list_(pa.struct([("kind", pa.string()), *span])),
-             pa.list_(pa.struct([*span, ("p", pa.float64()), ("stratum", pa.string())]))]
+             pa.list_(pa.struct([*span, ("p", pa.float64()), ("string", pa.int64()), ("stratum", pa.string())]))]
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "base", "tested"]
     rows = stored(map_batches(
         docs.select("doc_id", "text"), scanned,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_assign long, n_access long, n_hex long, "
         "base_sha256 string, base array<struct<kind:string,start:long,end:long>>, "
-        "tested array<struct<start:long,end:long,p:double,stratum:string>>"), "secret-scan")
-    found = bars(rows.select(F.inline("tested")).select("stratum", "p"), false_share)
+        "tested array<struct<start:long,end:long,p:double,string:long,stratum:string>>"), "secret-scan")
+    found = bars(rows.select(F.inline("tested")).select("stratum", "string", "p"), false_share)
     bar = F.create_map(*[F.lit(x) for pair in found.items() for x in pair]) if found else None
     order = {kind: i for i, kind in enumerate([*FORMS, RANDOM])}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])

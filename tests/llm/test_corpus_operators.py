@@ -163,6 +163,32 @@ def test_secrets_are_found(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_copies_of_a_string_do_not_move_the_bar(spark):
+    # Made-up credentials: random characters, one of them copied thousands of times.
+    rng = random.Random(5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=24)) for _ in range(500)]
+    copied = {half: next(k for k in keys if (secret_scan.randomness(k)[1] >= 0.5) == half
+                         and secret_scan.randomness(k)[1] > 0.3) for half in (True, False)}
+    ordinary = [f"Aaaaaaaaa1Bbbbbbb{i:04d}" + "a" * 5 for i in range(4000)]
+    for key in copied.values():
+        rows = [(i, word, None) for i, word in enumerate(ordinary + keys)] + [(9000, " ".join([key] * 5000), None)]
+        got = {r.doc_id: r.spans for r in secret_scan.find_secrets(spark.createDataFrame(rows, DOCUMENT)).collect()}
+        assert sum(got[i] != "" for i in range(4000)) < 40
+        assert sum(got[4000 + i] != "" for i in range(500)) > 450
+
+
+def test_a_lone_secret_takes_the_bar_of_other_lengths(spark):
+    # Made-up credentials: random characters.
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=24)) for _ in range(600)]
+    lone = next(k for k in ("".join(rng.choices(letters, k=40)) for _ in range(99)) if 0.2 < secret_scan.randomness(k)[1] < 0.5)
+    rows = [(i, key, None) for i, key in enumerate([*keys, lone, "Aa1" * 12])]
+    got = {r.doc_id: r.spans for r in secret_scan.find_secrets(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert (got[600], got[601]) == ("random:0:40", "")
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://a.example.com/en/1?x", "HTTPS://WWW.Example.com/en/", "http://example.com/de/", "http://x.net/es/1#a",
             "http://xnet/es/", "no url", None, "http://b.com", "http://bad.co.uk?u=/"]
