@@ -32,7 +32,7 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def byte_encoder(definition: str) -> tiktoken.Encoding:
-    """An encoder for a byte-level BPE tokenizer's JSON; special tokens in a text are ordinary text.
+    """An encoder for a byte-level BPE tokenizer's JSON; added tokens that stand in a text keep their own ids.
 
     The JSON writes printable bytes as characters of the same number and the
     others, in order, as those from 256 on. Its ids follow the order of merges.
@@ -41,10 +41,10 @@ def byte_encoder(definition: str) -> tiktoken.Encoding:
     hidden = [byte for byte in range(256) if byte not in shown]
     byte_of = {chr(byte): byte for byte in shown} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
     content = json.loads(definition)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, token)): rank
              for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
@@ -57,7 +57,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE,
         for batch in small_batches(batches, "text", CHUNK_BYTES):
             rows: list[tuple] = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encoder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % sequence or sequence
                 edges = [0, *range(first, total + 1, sequence)]

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -238,10 +239,9 @@ def test_packing_is_exact_and_tight(docs, empty):
     from tokenizers import Tokenizer
     definition = packing.tokenizer_definition()
     reference = Tokenizer.from_str(definition)
-    reference.encode_special_tokens = True
     encoder = packing.byte_encoder(definition)
-    for text in ("", "  a  \n\n b\t\tc ", "don't 'tis ''s ½5 x²", "<|endoftext|> a", "日本語 テキスト　x", "é _a_ 1_000", "a" * 3000):
-        assert encoder.encode_to_numpy(text, disallowed_special=()).tolist() == reference.encode(text, add_special_tokens=False).ids
+    for text in ("", "  a  \n\n b\t\tc ", "don't 'tis ''s ½5 x²", "<|endoftext|> a", "b  <|endoftext|><|endoftext|>\n\nc <|endoftext", "日本語 テキスト　x", "é _a_ 1_000", "a" * 3000):
+        assert encoder.encode_to_numpy(text, allowed_special="all").tolist() == reference.encode(text, add_special_tokens=False).ids
     out = packing.pack(docs, definition).collect()
     lengths = Counter()
     for r in out:
@@ -257,6 +257,11 @@ def test_packing_is_exact_and_tight(docs, empty):
     assert packing.pack(empty, definition).count() == 0
 
 
+def test_added_tokens_in_a_text_keep_their_ids(spark):
+    pieces = packing.tokenized_pieces(spark.createDataFrame([(1, "<|endoftext|> a", None)], DOCUMENT), packing.tokenizer_definition())
+    assert [(r.length, r.ids_crc32) for r in pieces.collect()] == [(3, zlib.crc32(np.array([50256, 257, 2], "<u4").tobytes()))]
+
+
 def test_derived_records_refer_to_their_source(spark, tmp_path):
     body = "<title>T &amp; t</title><script>no</script><p>One<br>two <a href='/x'>é</a>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: s\r\n\r\n" + body
