@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stayscope.llm.shared import map_batches, small_batches, stored
 from stayscope.sources.tables import read_table
@@ -47,17 +48,37 @@ def byte_encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids under a byte-level BPE tokenizer's JSON.
+
+    The fast encoder's pattern search gives up on white space of about a
+    million characters; the tokenizer itself, slower, encodes such texts.
+    """
+    fast = byte_encoder(definition)
+    whole: list[Tokenizer] = []
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not whole:
+                whole.append(Tokenizer.from_str(definition))
+            return np.array(whole[0].encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return ids
+
+
 def tokenized_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each text's ids and end id, cut only if over a sequence."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(shared.value)
+        encode = token_ids(shared.value)
         for batch in small_batches(batches, "text", CHUNK_BYTES):
             rows: list[tuple] = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encode(text or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % sequence or sequence
                 edges = [0, *range(first, total + 1, sequence)]

@@ -257,6 +257,17 @@ def test_packing_is_exact_and_tight(docs, empty):
     assert packing.pack(empty, definition).count() == 0
 
 
+def test_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+    definition = packing.tokenizer_definition()
+    texts = [" " * 1_000_000 + "x", "a" + "\n" * 1_200_000 + "<|endoftext|>", "a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.ids_crc32 for r in packing.tokenized_pieces(docs, definition, 2_000_000).collect()}
+    reference = Tokenizer.from_str(definition)
+    assert got == {i: zlib.crc32(np.array([*reference.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes())
+                   for i, text in enumerate(texts)}
+
+
 def test_added_tokens_in_a_text_keep_their_ids(spark):
     pieces = packing.tokenized_pieces(spark.createDataFrame([(1, "<|endoftext|> a", None)], DOCUMENT), packing.tokenizer_definition())
     assert [(r.length, r.ids_crc32) for r in pieces.collect()] == [(3, zlib.crc32(np.array([50256, 257, 2], "<u4").tobytes()))]
