@@ -33,10 +33,11 @@ def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that have a language; a missing one is filled in from the text."""
+    """Documents with a letter; a missing language is filled in from the text, where one could be learned."""
     found = language_id.identify(_set_aside(docs, "doc_id", "text", "lang"), fold_of(F.col("doc_id"), 3) == 1)
-    kept = found.filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return _restored(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs.columns)
+    known = F.col("lang_pred") != language_id.UNDETERMINED
+    kept = found.filter(known | F.col("text").rlike(r"\p{L}"))
+    return _restored(kept.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))), docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

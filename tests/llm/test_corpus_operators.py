@@ -28,6 +28,7 @@ from stayscope.llm import (
     vector_search,
     warc_derivatives,
 )
+from stayscope.llm.shared import fold_of
 
 DOCUMENT = "doc_id long, text string, lang string"
 
@@ -305,6 +306,16 @@ def test_later_repeats_of_a_long_line_go(spark):
     assert got == {1: rows[0][1], 2: "c\nd", 3: "", 4: rows[3][1], 5: short, 6: "", 7: f"{long} x"}
 
 
+def test_lettered_documents_stay_without_a_known_language(spark, docs, data_root):
+    import corpus_pipeline
+    lettered = {r.doc_id for r in docs.collect() if re.search(r"[^\W\d_]", r.text or "")}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    held_out = docs.withColumn("lang", F.when(fold_of(F.col("doc_id"), 3) == 1, F.col("lang")))
+    for table in (unlabelled, held_out):
+        got = corpus_pipeline.identify_languages(spark, table, data_root).collect()
+        assert {r.doc_id for r in got} == lettered and {r.lang for r in got} <= {None, "en", "es"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
     data_dir = os.path.join(data_root, "sf0.001")
