@@ -127,9 +127,14 @@ def price_stages(estimator: Estimator) -> list:
     ]
 
 
-def price_pipeline(algorithm: str) -> Pipeline:
-    """The stages of one algorithm with its fixed settings."""
-    return Pipeline(stages=price_stages(regressor(algorithm)))
+def fitted(estimator: Estimator, train: DataFrame) -> PipelineModel:
+    """The scaling and regression stages fitted on the rows.
+
+    Without any row every weight is 0, so the model prices everything at 0.
+    """
+    if train.isEmpty():
+        return linear_model([0.0] * len(FEATURE_ORDER))
+    return Pipeline(stages=price_stages(estimator)).fit(train)
 
 
 def _squared_errors(model: PipelineModel, parts: DataFrame) -> DataFrame:
@@ -138,9 +143,11 @@ def _squared_errors(model: PipelineModel, parts: DataFrame) -> DataFrame:
 
 
 def part_metrics(model: PipelineModel, parts: DataFrame) -> DataFrame:
-    """(split, rows, mse) for the train and test parts."""
-    return (_squared_errors(model, parts).groupBy(F.col("part").alias("split"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg("sq").alias("mse")))
+    """(split, rows, mse) for the train and test parts; the error of an empty part is NULL."""
+    errors = _squared_errors(model, parts)
+    sizes = [F.struct(F.lit(part).alias("split"), F.count_if(F.col("part") == part).alias("rows"),
+                      F.avg(F.when(F.col("part") == part, F.col("sq"))).alias("mse")) for part in ("train", "test")]
+    return errors.agg(F.array(*sizes).alias("parts")).select(F.inline("parts"))
 
 
 def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None,
@@ -148,7 +155,7 @@ def fit_model(features: DataFrame, algorithm: str, model_path: str | None = None
     """Fit one algorithm on the train part of the split and save it when a path is given."""
     parts = _cached_parts(features, partitions)
     try:
-        model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
+        model = fitted(regressor(algorithm), parts.where(F.col("part") == "train"))
     finally:
         parts.unpersist()
     if model_path:
@@ -167,7 +174,7 @@ def fit_and_evaluate(features: DataFrame, algorithm: str, model_path: str | None
     spark = features.sparkSession
     parts = _cached_parts(features, partitions)
     try:
-        model = price_pipeline(algorithm).fit(parts.where(F.col("part") == "train"))
+        model = fitted(regressor(algorithm), parts.where(F.col("part") == "train"))
         metrics = part_metrics(model, parts).collect()
     finally:
         parts.unpersist()
@@ -194,7 +201,7 @@ def compare_models(features: DataFrame, partitions: int = TRAINING_PARTITIONS) -
         baseline = test.agg(F.avg(F.pow(F.col(LABEL) - F.lit(mean_label), 2))).first()[0]
         results.append(("mean", n_train, n_test, baseline))
         for algorithm in ALGORITHMS:
-            model = price_pipeline(algorithm).fit(train)
+            model = fitted(regressor(algorithm), train)
             mse = model.transform(test).agg(
                 F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).first()[0]
             results.append((algorithm, n_train, n_test, mse))
@@ -324,6 +331,8 @@ def select_model(features: DataFrame, model_path: str, folds: int = 3,
 
     One row per candidate: (candidate, cv_mse, chosen, test_mse). Only the chosen
     one is measured on the test part. ``parallelism`` models are fitted at a time.
+    If a fold would have all training rows or none, no candidate can be compared:
+    cv_mse is NULL and the first one is chosen.
     """
     candidates = candidate_regressors()
     pipeline = Pipeline(stages=[])
@@ -335,13 +344,19 @@ def select_model(features: DataFrame, model_path: str, folds: int = 3,
     fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "id"), F.lit(folds)).cast("int")
     parts = _cached_parts(features, partitions)
     try:
-        found = validator.fit(parts.where(F.col("part") == "train").withColumn("fold", fold))
-        found.bestModel.write().save(model_path)
-        test_mse = part_metrics(found.bestModel, parts).where(F.col("split") == "test").first()
+        train = parts.where(F.col("part") == "train").withColumn("fold", fold)
+        if train.select("fold").distinct().count() == folds:
+            found = validator.fit(train)
+            model, errors = found.bestModel, [float(error) for error in found.avgMetrics]
+            best = int(np.argmin(errors))
+        else:
+            best, errors = 0, [None] * len(candidates)
+            model = fitted(next(iter(candidates.values())), train)
+        model.write().save(model_path)
+        test_mse = part_metrics(model, parts).where(F.col("split") == "test").first()["mse"]
     finally:
         parts.unpersist()
-    best = int(np.argmin(found.avgMetrics))
     return features.sparkSession.createDataFrame(
-        [(name, float(mse), i == best, test_mse["mse"] if i == best and test_mse else None)
-         for i, (name, mse) in enumerate(zip(candidates, found.avgMetrics))],
+        [(name, error, i == best, test_mse if i == best else None)
+         for i, (name, error) in enumerate(zip(candidates, errors))],
         "candidate string, cv_mse double, chosen boolean, test_mse double")

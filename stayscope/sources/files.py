@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,17 +77,50 @@ def read_business_json(spark: SparkSession, path: str,
     return reader.json(path)
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text (value), where a quoted field may span lines.
+
+    Files are read block by block in parallel. A line belongs to the record
+    before it if the quotes up to there are odd in number. Blocks in which no
+    record spans lines, usually all, give their lines as they are; only the
+    lines of the others are put in order and joined.
+    """
+    line = F.col("value")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value",
+        (F.length(F.regexp_replace(line, '[^"]', "")) % 2).alias("odd"),
+        F.monotonically_increasing_id().alias("place"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block").agg(F.sum("odd").alias("odd_lines"))
+              .withColumn("open", F.coalesce(F.sum("odd_lines").over(before), F.lit(0)) % 2))
+    broken = blocks.where("odd_lines > 0 OR open = 1").select("file", "block", "open")
+    whole = lines.join(broken, ["file", "block"], "left_anti").select("value")
+
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    numbered = lines.join(broken, ["file", "block"]).withColumn("line_no", F.row_number().over(in_block))
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    starts = (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) + F.col("open")) % 2 == 0
+    placed = (numbered.withColumn("record", F.when(starts, F.struct("block", "line_no")))
+              .withColumn("record", F.last("record", ignorenulls=True).over(in_block)))
+    # Lines at the head of a block may continue the last record of an earlier one.
+    carried = (placed.groupBy("file", "block").agg(F.max("record").alias("last_record"))
+               .withColumn("carried", F.last("last_record", ignorenulls=True).over(before)).drop("last_record"))
+    joined = (placed.join(carried, ["file", "block"])
+              .groupBy("file", F.coalesce("record", "carried").alias("record"))
+              .agg(F.sort_array(F.collect_list(F.struct("block", "line_no", "value"))).alias("lines")))
+    return whole.unionByName(joined.select(F.array_join(F.col("lines.value"), "\n").alias("value")))
+
+
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     """Incident export files, read by field position, as rows of the incidents table.
 
     Header lines are dropped wherever they stand, whatever their names: in
     place of the row id and the report date, which every record has, they hold
-    words. A quoted field may span lines, so each file is read by one task.
+    words. A quoted field may span lines; large files are still read in parallel.
     """
-    df = (spark.read.schema(INCIDENT_FILE_SCHEMA)
-          .options(header="false", escape='"', mode="PERMISSIVE", multiLine="true")
-          .csv(path))
-    return df.where("objectid IS NOT NULL OR reporteddate IS NOT NULL").select(INCIDENT_SCHEMA.names)
+    record = F.from_csv("value", INCIDENT_FILE_SCHEMA.toDDL(), {"escape": '"', "mode": "PERMISSIVE"})
+    return (read_csv_records(spark, path).select(record.alias("record")).select("record.*")
+            .where("objectid IS NOT NULL OR reporteddate IS NOT NULL").select(INCIDENT_SCHEMA.names))
 
 
 # ---------------------------------------------------------------- tables and quarantines
@@ -98,6 +131,12 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def kept_table(df: DataFrame, path: str) -> DataFrame:
+    """The rows written with :func:`write_table` and read back, so that they are computed once."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_quarantine(report: DataFrame, path: str, status_col: str = "status",
                      ok_value: str = "ok") -> None:
     """Append the rejected rows of a status report (every status but ``ok_value``).

@@ -90,6 +90,33 @@ def test_incident_csv_drops_repeated_headers(spark, tmp_path, tiny_dir):
     assert sorted(map(str, back.collect())) == sorted(map(str, source.select(back.columns).collect()))
 
 
+def test_large_export_is_read_in_parts(spark, tmp_path):
+    # made-up reports: every 7th has a quoted field of several lines, some longer than a block
+    names = INCIDENT_FILE_SCHEMA.names
+    rows = []
+    for i in range(3000):
+        own = dict.fromkeys(names, "") | {"objectid": str(i), "reporteddate": "2015-01-01T00:00:00.000Z", "offence": "Assault"}
+        if i % 7 == 0:
+            own["premisetype"] = '"a ""quoted""\n' + "line, of text\n" * (1 + 500 * (i % 1001 == 0)) + '\nend"'
+        rows.append(",".join(own[name] for name in names))
+    header = ",".join(names)
+    (tmp_path / "plain.csv").write_text("\n".join([header, *(row for i, row in enumerate(rows) if i % 7)]) + "\n")
+    (tmp_path / "broken.csv").write_text("\n".join([header, *rows[:1500], header, *rows[1500:]]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        back = files.read_incident_csv(spark, str(tmp_path))
+        assert back.rdd.getNumPartitions() > 10
+        found = back.select("objectid", "premisetype", "offence").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(r.objectid for r in found) == sorted([*range(3000), *(i for i in range(3000) if i % 7)])
+    assert all(r.offence == "Assault" for r in found)
+    texts = {r.objectid: r.premisetype for r in found if r.objectid % 7 == 0}
+    assert texts[7] == 'a "quoted"\nline, of text\n\nend' and texts[0].count("\n") == 503
+
+
 def test_feature_text_round_trip(spark, tmp_path, tiny_dir):
     table = jobs.feature_table(spark, tiny_dir)
     path = str(tmp_path / "features")
