@@ -1,10 +1,13 @@
 """URL filtering: fixed rules first, then the host's reputation.
 
-Pages that a rule decides are the labelled outcomes. The share of blocked pages
-is estimated for the suffix, the registered domain and the host in turn, each
-shrunk towards the one above it by a beta-binomial prior whose weight comes from
-how much the units of that level differ. A page without a rule is blocked if its
-host's share lies above one half with near certainty.
+Pages are labelled one by one, by default as bad if their url has a word for
+gambling, adult, drug or advertising sites. The share of bad pages is estimated
+for the suffix, the registered domain and the host in turn, each shrunk towards
+the one above it by a beta-binomial prior whose weight comes from how much the
+units of that level differ. A page without a rule is blocked if its host's share
+lies above one half with near certainty, so one odd page doesn't condemn a host
+and a clean page of a bad host goes too. Rules are no labels, as they concern
+sections of sites and not their quality.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+#: Words of urls that label a page as bad.
+BAD_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "pills", "poker", "porn", "sex",
+             "slots", "spam", "viagra", "xxx")
 #: Second-level labels under which a country's domains are registered.
 REGISTRIES = ("ac", "co", "com", "edu", "gov", "net", "org")
 #: Standard deviations that the blocked share must lie above one half.
@@ -72,8 +78,9 @@ def _prior_weight() -> Column:
 def host_reputations(pages: DataFrame) -> DataFrame:
     """(host, blocked_share, blocked_at_least): each host's posterior mean and lower bound.
 
-    ``pages``: (host, outcome), outcome 1 for a blocked page, 0 for an allowed
-    one and null for an unlabelled one. Without any labelled page every share is 1/2.
+    ``pages``: (host, outcome), outcome 1 for a bad page, 0 for a good one and
+    null for an unlabelled one. Without a labelled page in the host's domain
+    nothing is known about it, and the lower bound is 0.
     """
     labels = F.split("host", r"\.")
     country = (F.length(F.element_at(labels, -1)) == 2) & F.element_at(labels, -2).isin(*REGISTRIES)
@@ -93,27 +100,38 @@ def host_reputations(pages: DataFrame) -> DataFrame:
                  .withColumn("weight", F.coalesce(weight, F.lit(1.0)))
                  .withColumn("size", F.col("pages") + F.col("weight"))
                  .withColumn("share", (F.col("blocked") + F.col("weight") * F.col("share")) / F.col("size"))
-                 .drop("pages", "blocked", "weight"))
+                 .withColumnRenamed("pages", f"{level}_pages").drop("blocked", "weight"))
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("size") + 1))
     return found.select("host", F.col("share").alias("blocked_share"),
-                        (F.col("share") - CERTAINTY * spread).alias("blocked_at_least"))
+                        F.when(F.col("domain_pages") > 0, F.col("share") - CERTAINTY * spread).otherwise(0.0)
+                        .alias("blocked_at_least"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def bad_words_in(host: Column, path: Column) -> Column:
+    """1 if the host or path has one of the bad words, 0 if not, null if there is no host."""
+    words = F.split(F.lower(F.concat(host, path)), "[^a-z]+")
+    return F.when(host != "", F.arrays_overlap(words, F.array(*map(F.lit, BAD_WORDS))).cast("long"))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], outcome: Column | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, blocked_share) for every row of ``pages`` (page_id, url).
 
+    ``outcome``: each page's label, from columns of ``pages``: 1 for a bad page,
+    0 for a good one, null for none. By default the words of the url decide.
+
     A null url, or one without ``://``, has an empty host and path; such pages
-    share the reputation of the empty host.
+    share the reputation of the empty host. Repeated rows are judged alike and
+    count as pages of their own. Empty tables give no rows.
     """
     host, path = (F.coalesce(f(F.col("url")), F.lit("")) for f in (host_of, path_of))
-    judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    label = bad_words_in(host, path) if outcome is None else outcome.cast("long")
+    judged = (pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("outcome"))
               .withColumn("rule", rule_of(F.col("host"), F.col("path"), rules)))
-    verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
+    verdicts = F.create_map(*[F.lit(x) for pair in {"": "", **rules}.items() for x in pair])
     judged = judged.withColumn("ruled", verdicts[F.col("rule")])
-    outcomes = judged.select("host", (F.col("ruled") == "block").cast("long").alias("outcome"))
     earned = F.when(F.col("blocked_at_least") > 0.5, "block").otherwise("allow")
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long")))
-    reputations = host_reputations(outcomes).withColumn("part", parts)
+    reputations = host_reputations(judged.select("host", "outcome")).withColumn("part", parts)
     dealt = judged.withColumn("part", F.pmod(F.xxhash64("page_id", "path"), F.lit(HOST_PARTS)))
     return dealt.join(reputations, ["host", "part"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", earned).alias("verdict"), "blocked_share")

@@ -209,6 +209,17 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.judge_urls(pages.limit(0), url_filter.RULES).count() == 0
 
 
+def test_hosts_of_one_suffix_are_judged_apart(spark):
+    # made-up urls: a bad and a good host of one domain, one odd page on a good host, and a host without labels
+    urls = [f"http://big-casino.example.org/{i}" for i in range(30)] + [f"http://news.example.org/{i}" for i in range(30)]
+    urls += ["http://news.example.org/casino/", "http://other.dev/"]
+    pages = spark.createDataFrame([(i, url, 7) for i, url in enumerate(urls)], "page_id long, url string, outcome int")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, {}).collect()}
+    assert {i for i, verdict in got.items() if verdict == "block"} == set(range(30)) and len(got) == 62
+    mine = url_filter.judge_urls(pages, {}, F.when(F.col("url").contains("news"), 1).when(F.col("url").contains("big"), 0))
+    assert {r.host for r in mine.filter("verdict = 'block'").collect()} == {"news.example.org"}
+
+
 def _print(text):
     words = _tokens(text)[:-1]
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
