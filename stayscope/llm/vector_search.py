@@ -7,6 +7,9 @@ bound, so the buckets to visit are the first ones. There the bound gives a
 least cosine. If that is high, candidates are pruned by the ranges it allows
 for the query's largest coordinates; if not, by length. The products of the
 rest are then computed exactly.
+
+Equal vectors have equal products, so equal queries are asked once, and of equal
+candidates only the smallest ids can be among the best.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from stayscope.sources.tables import read_table
 
 #: Vectors in a bucket and queries in a block, about.
 BUCKET, BLOCK = 8192, 512
+#: Query blocks that meet a bucket in one task.
+BLOCKS_A_TASK = 4
 #: From this least cosine on, coordinates prune; so many of them.
 COORDINATE_COSINE, COORDINATES = 0.5, 4
 #: Room for rounding where a bound of lengths is tested.
@@ -56,9 +61,9 @@ def _blocks(vectors: DataFrame, size: int, count: int) -> DataFrame:
     return map_batches(parts, _packed, BLOCK_FIELDS)
 
 
-def _unpacked(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, lengths = np.frombuffer(row[prefix + "ids"], np.int64), np.frombuffer(row[prefix + "lengths"])
-    return ids, lengths, np.frombuffer(row[prefix + "vectors"], np.int64).reshape(len(ids), -1).astype(np.float64)
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids, lengths = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["lengths"])
+    return ids, lengths, np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1).astype(np.float64)
 
 
 def _candidates(query: np.ndarray, length: float, bound: float, lengths: np.ndarray,
@@ -80,11 +85,10 @@ def _candidates(query: np.ndarray, length: float, bound: float, lengths: np.ndar
     return rows
 
 
-def _best(query_id: int, query: np.ndarray, length: float, bound: float, bucket: tuple, k: int) -> tuple:
+def _best(query: np.ndarray, length: float, bound: float, bucket: tuple, k: int) -> tuple:
     """The k best of a bucket's vectors that reach the bound: ids and products, ties to the smaller id."""
     ids, lengths, vectors = bucket
     rows = _candidates(query, length, bound, lengths, vectors)
-    rows = rows[ids[rows] != query_id]
     width = min(len(query), vectors.shape[1])
     products = vectors[rows, :width] @ query[:width]
     rows, products = rows[products >= bound], products[products >= bound]
@@ -95,63 +99,82 @@ def _best(query_id: int, query: np.ndarray, length: float, bound: float, bucket:
     return ids[rows][order], products[order]
 
 
+def _top(query: str, size: int) -> Column:
+    rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), "vec_id"))
+    return F.when(rank <= size, rank)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the largest products for each query row.
 
     ``vectors``: (vec_id, vector) of whole numbers; products are exact below
     2**53. Rows with a null id or vector, or a null component, take no part. A
     query's own id is no candidate. Missing components of shorter vectors are
-    0. Repeated rows are candidates of their own; equal queries are asked once.
+    0. Of several rows with one id, the one with the smallest vector takes part.
+    Other columns are not read, and empty tables give no rows.
     """
-    vectors = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", is_query.alias("asks"))
-                     .filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-                             & ~F.exists("vector", lambda x: x.isNull())), "vectors")
-    count = vectors.count()
-    queries = vectors.filter("asks").select("vec_id", "vector").distinct()
-    buckets = stored(_blocks(vectors.select("vec_id", "vector"), BUCKET, count), "vector-buckets")
+    vectors = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector", is_query.alias("asks"))
+               .filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())))
+    vectors = stored(vectors.groupBy("vec_id").agg(F.min(F.struct("vector", "asks")).alias("own")).select("vec_id", "own.*"), "vectors")
+    spark, enough = vectors.sparkSession, k + 1  # one of them may be the query itself
+    among_equal = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    candidates = stored(vectors.withColumn("copy", among_equal).filter(F.col("copy") <= enough).select("vec_id", "vector"), "candidates")
+    asked = stored(vectors.filter("asks").groupBy("vector").agg(F.min("vec_id").alias("vec_id")), "asked-vectors")
+    buckets = stored(_blocks(candidates, BUCKET, candidates.count()), "vector-buckets")
     # One row for each bucket, the longest vectors first.
     numbers, tops = np.array(buckets.select("bucket", "longest").orderBy("bucket").collect() or [(0, 0)]).T
+    # One bucket, of a set size, goes to all tasks.
+    longest = spark.sparkContext.broadcast([row.asDict() for row in buckets.filter(F.col("bucket") == int(numbers[0])).collect()])
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query's k-th best product among the longest vectors, and the last bucket that may beat it."""
+        """Each query's last best product among the longest vectors, and the last bucket that may beat it."""
         for batch in batches:
             for row in batch.to_pylist():
-                ids, lengths, queries = _unpacked(row, "query_")
-                bucket = _unpacked(row)
-                bounds = np.full(len(ids), -np.inf)
+                _, lengths, queries = _unpacked(row)
+                bounds = np.full(len(lengths), -np.inf)
+                bucket = _unpacked(longest.value[0])
                 for i, query in enumerate(queries):
-                    found = _best(ids[i], query, lengths[i], -np.inf, bucket, k)[1]
-                    if len(found) == k:
+                    found = _best(query, lengths[i], -np.inf, bucket, enough)[1]
+                    if len(found) == enough:
                         bounds[i] = found[-1]
                 needed = [len(tops) if bound <= 0 else int((tops * length * SLACK >= bound).sum())
                           for bound, length in zip(bounds, lengths)]
                 yield pa.RecordBatch.from_pydict(
-                    {"query_ids": [row["query_ids"]], "query_lengths": [row["query_lengths"]],
-                     "query_vectors": [row["query_vectors"]], "bounds": [bounds.tobytes()],
+                    {"block": pa.array([row["bucket"]], pa.int32()), "ids": [row["ids"]], "lengths": [row["lengths"]],
+                     "vectors": [row["vectors"]], "bounds": [bounds.tobytes()],
                      "last": pa.array([numbers[max(needed) - 1]], pa.int32())})
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, lengths, queries = _unpacked(row, "query_")
-                bucket, bounds = _unpacked(row), np.frombuffer(row["bounds"])
-                open_queries = np.flatnonzero((bounds <= 0) | (lengths * row["longest"] * SLACK >= bounds))
-                found = [_best(ids[i], queries[i], lengths[i], bounds[i], bucket, k) for i in open_queries]
-                if found:
-                    yield pa.RecordBatch.from_pydict(
-                        {"query_id": np.repeat(ids[open_queries], [len(f[0]) for f in found]),
-                         "vec_id": np.concatenate([f[0] for f in found]),
-                         "score": np.concatenate([f[1] for f in found]).astype(np.int64)})
-
-    asking = _blocks(queries, BLOCK, queries.count()).drop("bucket", "longest").withColumnsRenamed(
-        {name: f"query_{name}" for name in ("ids", "lengths", "vectors")})
-    first = map_batches(asking.withColumn("bucket", F.lit(int(numbers[0]))).join(buckets, "bucket"), bounded,
-                        "query_ids binary, query_lengths binary, query_vectors binary, bounds binary, last int")
-    met = (stored(first, "query-bounds").withColumn("bucket", F.explode(F.sequence(F.lit(0), "last")))
-           .join(buckets, "bucket"))
-    found = map_batches(met, searched, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def searched(blocks: pa.Table, bucket: pa.Table) -> pa.Table:
+        """The best of one bucket for the queries of a few blocks."""
+        columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(3)]
+        for held in bucket.to_pylist():
+            unpacked = _unpacked(held)
+            for row in blocks.to_pylist():
+                ids, lengths, queries = _unpacked(row)
+                bounds = np.frombuffer(row["bounds"])
+                for i in np.flatnonzero((bounds <= 0) | (lengths * held["longest"] * SLACK >= bounds)):
+                    found, scores = _best(queries[i], lengths[i], bounds[i], unpacked, enough)
+                    for column, part in zip(columns, (np.full(len(found), ids[i]), found, scores.astype(np.int64))):
+                        column.append(part)
+        return pa.table(dict(zip(("asked_id", "vec_id", "score"), map(np.concatenate, columns))))
+
+    blocks = stored(map_batches(_blocks(asked, BLOCK, asked.count()), bounded,
+                                "block int, ids binary, lengths binary, vectors binary, bounds binary, last int"), "query-blocks")
+    # A bucket is repeated for every few blocks, so that the first ones, which all visit, are many tasks.
+    parts = blocks.agg(F.max("block")).first()[0]
+    every = F.sequence(F.lit(0), F.lit((parts or 0) // BLOCKS_A_TASK))
+    met = blocks.withColumn("part", F.floor(F.col("block") / BLOCKS_A_TASK).cast("int")).withColumn(
+        "bucket", F.explode(F.sequence(F.lit(0), "last")))
+    dealt = buckets.withColumn("part", F.explode(every))
+    found = (met.groupBy("bucket", "part").cogroup(dealt.groupBy("bucket", "part"))
+             .applyInArrow(searched, "asked_id long, vec_id long, score long"))
+    best = (found.withColumn("rank", _top("asked_id", enough)).filter("rank IS NOT NULL").groupBy("asked_id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("best")))
+    answers = asked.withColumnRenamed("vec_id", "asked_id").join(best, "asked_id").select("vector", "best")
+    own = (vectors.filter("asks").select(F.col("vec_id").alias("query_id"), "vector").join(answers, "vector")
+           .select("query_id", F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, k).alias("best")))
+    return own.select("query_id", F.posexplode("best").alias("place", "found")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
