@@ -11,16 +11,22 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscope.functions.geo import NEIGHBOURHOOD_KM
 from stayscope.operators import sampling
+from stayscope.operators.nearest import nearest
 from stayscope.operators.radius import bounding_box
 from stayscope.plans import (
     cleaning,
+    duplicates,
     exports,
     features,
+    hotspots,
+    local_model,
     maps,
     profile,
+    replay,
     scoring,
     search,
     training,
@@ -159,6 +165,19 @@ def listings_without_food_nearby(spark: SparkSession, data_dir: str) -> DataFram
                                                 cleaned_businesses(spark, data_dir))
 
 
+def nearest_food_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest open food businesses of every current listing, however far away."""
+    open_now = cleaned_businesses(spark, data_dir).where("is_open = 1").select(
+        "business_id", "name", "stars", "latitude", "longitude")
+    return nearest(current_listing_table(spark, data_dir), open_now, 5, "id", "business_id", scratch_path(spark, "nearest-food"))
+
+
+def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where incidents concentrate, and the current listings in each."""
+    return hotspots.incident_hotspots(cleaned_incidents(spark, data_dir), current_listing_table(spark, data_dir),
+                                      scratch_path(spark, "incident-hotspots"))
+
+
 def neighbour_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing: count and mean price of other listings within 2 km."""
     return features.neighbour_prices(current_listing_table(spark, data_dir))
@@ -208,6 +227,12 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.training_examples(feature_table(spark, data_dir))
 
 
+def duplicate_flats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings whose flat is listed under several ids, each flat in one part of the split."""
+    hosts = read_table(spark, data_dir, "listings").groupBy("id").agg(F.max_by("host_id", "last_scraped").alias("host_id"))
+    return duplicates.duplicate_flats(current_listing_table(spark, data_dir), hosts, scratch_path(spark, "duplicate-flats"))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 80/20 train/test part of every training example."""
     return training.split_parts(feature_table(spark, data_dir)).select("id", "part")
@@ -315,6 +340,29 @@ def price_requests_from_exports(spark: SparkSession, data_dir: str) -> DataFrame
                                       scratch_path(spark, "prices-from-exports"))
 
 
+def price_requests_local_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of every request from a model of its surroundings, beside the city-wide model's."""
+    features_kept = files.kept_table(feature_table(spark, data_dir), scratch_path(spark, "local-model-features"))
+    return local_model.price_locally(read_table(spark, data_dir, "price_requests"),
+                                     request_neighbourhood_features(spark, data_dir), features_kept)
+
+
+def backtest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scrape: the price error on its new listings of a model of what was known before."""
+    return replay.backtest(cleaned_listings(spark, data_dir), cleaned_businesses(spark, data_dir), _dated_incidents(spark, data_dir))
+
+
+def _dated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_incidents(read_table(spark, data_dir, "incidents"), also=("reporteddate",))
+
+
+def saved_search_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every saved search's new matches, told once; added to the alert table in ``folder``."""
+    folder = folder or scratch_path(spark, "search-alerts")
+    return replay.add_alerts(read_table(spark, data_dir, "search_requests"), cleaned_listings(spark, data_dir),
+                             cleaned_businesses(spark, data_dir), _dated_incidents(spark, data_dir), f"{folder}/alerts")
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model input: the range in training and the requests outside it."""
     return profile.feature_drift(feature_table(spark, data_dir),

@@ -239,9 +239,11 @@ def _required_checks(incidents: DataFrame) -> list[tuple[str, Column]]:
     return [(name, _present(name, types[name])) for name in INCIDENT_REQUIRED]
 
 
-def clean_incidents(incidents: DataFrame) -> DataFrame:
+def clean_incidents(incidents: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Incident reports whose nine used fields are present, one row per objectid.
 
+    ``also`` names further columns to keep.
+
     Text is not trimmed, division 'NSA' and coordinates (0, 0) stay, and late
     reports are kept. ``lat``/``long`` become ``latitude``/``longitude``.
     """
@@ -250,7 +252,7 @@ def clean_incidents(incidents: DataFrame) -> DataFrame:
     return (incidents.where(complete)
             .dropDuplicates(["objectid"])
             .select(*[F.col(c) for c in CLEAN_INCIDENT_COLUMNS[:7]],
-                    F.col("lat").alias("latitude"), F.col("long").alias("longitude")))
+                    F.col("lat").alias("latitude"), F.col("long").alias("longitude"), *also))
 
 
 def incident_rejects(incidents: DataFrame) -> DataFrame:

@@ -121,3 +121,10 @@ INCIDENT_TREND_SQL = (
     "SELECT a.id, a.occurrenceyear, a.num_crimes, CAST(coalesce(b.num_crimes, 0) AS BIGINT) "
     "AS previous_year_crimes, a.num_crimes - coalesce(b.num_crimes, 0) AS change FROM y a "
     "LEFT JOIN y b ON b.id = a.id AND b.occurrenceyear = a.occurrenceyear - 1")
+
+# nearest_food_businesses: the five nearest open businesses of every current listing.
+NEAREST_FOOD_SQL = (
+    f"WITH {CURRENT_LISTINGS_CTE}, {CLEAN_BUSINESSES_CTE}, ranked AS (SELECT l.id, "
+    f"CAST(row_number() OVER (PARTITION BY l.id ORDER BY {_dist('l', 'b')}, b.business_id) AS INTEGER) AS place, "
+    f"b.business_id, b.name, b.stars, {_dist('l', 'b')} AS distance_km FROM cur l, clean_b b WHERE b.is_open = 1) "
+    "SELECT * FROM ranked WHERE place <= 5")

@@ -28,7 +28,7 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -214,24 +214,31 @@ def compare_models(features: DataFrame, partitions: int = TRAINING_PARTITIONS) -
 # ---------------------------------------------------------------- plain gradient descent
 
 
+_PAIRS = [(i, j) for i in range(len(FEATURE_ORDER)) for j in range(i, len(FEATURE_ORDER))]
+
+
+def gram_products() -> list[Column]:
+    """Per example: the products of its features with each other, then with its label."""
+    f = [F.col(f"f{i}") for i in range(len(FEATURE_ORDER))]
+    return [f[i] * f[j] for i, j in _PAIRS] + [x * F.col("label") for x in f]
+
+
+def gram_of(sums: Sequence[float | None]) -> tuple[np.ndarray, np.ndarray]:
+    """X'X and X'y from the sums of :func:`gram_products`."""
+    gram = np.zeros((len(FEATURE_ORDER), len(FEATURE_ORDER)))
+    for (i, j), total in zip(_PAIRS, sums):
+        gram[i, j] = gram[j, i] = total or 0.0
+    return gram, np.array([total or 0.0 for total in sums[len(_PAIRS):]])
+
+
 def gram_statistics(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """X'X, X'y and n of the scaled examples, in one distributed aggregate.
 
     The gradient of the squared loss depends on the data only through these
     8 x 8 and 8 x 1 sums, so any number of descent steps needs one pass.
     """
-    k = len(FEATURE_ORDER)
-    cols = [F.col(f"f{i}") for i in range(k)]
-    aggs = [F.sum(cols[i] * cols[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.sum(cols[i] * F.col("label")).alias(f"b{i}") for i in range(k)]
-    aggs.append(F.count(F.lit(1)).alias("n"))
-    row = examples.agg(*aggs).first()
-    gram = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            gram[i, j] = gram[j, i] = row[f"g{i}_{j}"] or 0.0
-    xty = np.array([row[f"b{i}"] or 0.0 for i in range(k)])
-    return gram, xty, int(row["n"])
+    *sums, n = examples.agg(*map(F.sum, gram_products()), F.count(F.lit(1))).first()
+    return *gram_of(sums), int(n)
 
 
 def sgd_weights(gram: np.ndarray, xty: np.ndarray, n: int,

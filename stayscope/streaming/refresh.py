@@ -29,6 +29,7 @@ skipped. Reading state back from storage also cuts the lineage between steps.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,14 +169,20 @@ class FeatureRefresh:
         return features_from_totals(self.state("listings"), self.state("totals"), how="inner")
 
 
-def upsert_deliveries(spark: SparkSession, root: str, deliveries: list[tuple[str, DataFrame]]
-                      ) -> DataFrame:
-    """Merge cleaned scrape deliveries one at a time into the standing current table under ``root``.
+def merge_newest(standing: DataFrame | None, delivered: DataFrame) -> DataFrame:
+    """The current listings after a delivery of cleaned scrapes."""
+    return cleaning.current_listings(delivered) if standing is None else cleaning.upsert_newest(standing, delivered)
 
-    Each merged version gets a folder of its own, and a row in ``root/log`` once
-    it is complete. A later call starts from the newest logged version and skips
-    deliveries already in the log, so stopping half way or delivering again
-    changes nothing.
+
+def upsert_deliveries(spark: SparkSession, root: str, deliveries: list[tuple[str, DataFrame]],
+                      merge: Callable[[DataFrame | None, DataFrame], DataFrame] = merge_newest) -> DataFrame:
+    """Merge cleaned scrape deliveries one at a time into the standing table under ``root``.
+
+    ``merge`` makes the new version from the standing one, None at first, and the
+    delivery; by default it keeps current listings. Each version gets a folder of
+    its own, and a row in ``root/log`` once it is complete. A later call starts
+    from the newest logged version and skips deliveries already in the log, so
+    stopping half way or delivering again changes nothing.
     """
     log = f"{root.rstrip('/')}/log"
     try:
@@ -187,10 +194,8 @@ def upsert_deliveries(spark: SparkSession, root: str, deliveries: list[tuple[str
     for key, delivered in deliveries:
         if key in done:
             continue
-        merged = (cleaning.current_listings(delivered) if standing is None
-                  else cleaning.upsert_newest(standing, delivered))
         path = f"{root.rstrip('/')}/version-{uuid.uuid4().hex}"
-        merged.write.parquet(path)
+        merge(standing, delivered).write.parquet(path)
         spark.createDataFrame([(len(done), key, path)], "step int, delivery string, path string") \
             .write.mode("append").parquet(log)
         done.add(key)

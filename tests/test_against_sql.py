@@ -16,6 +16,7 @@ from stayscope import jobs
 from stayscope.plans import (
     cleaning_sql,
     features_sql,
+    history,
     maps_sql,
     scoring_sql,
     search_sql,
@@ -62,6 +63,9 @@ CASES = [
     (jobs.snapshot_roundtrip, scoring_sql.REQUEST_FEATURES_SQL),
     (jobs.neighbourhood_price_grid, maps_sql.PRICE_GRID_SQL),
     (jobs.incident_trend_per_listing, features_sql.INCIDENT_TREND_SQL),
+    (jobs.nearest_food_businesses, features_sql.NEAREST_FOOD_SQL),
+    (jobs.saved_search_alerts, search_sql.SEARCH_ALERTS_SQL),
+    (stream_jobs.listing_price_history, history.PRICE_HISTORY_SQL),
     (stream_jobs.stream_clean_incidents, cleaning_sql.CLEAN_INCIDENTS_SQL),
     (stream_jobs.stream_incident_counts, features_sql.INCIDENT_COUNTS_SQL),
     (stream_jobs.stream_listing_lines, cleaning_sql.CLEAN_LISTING_LINES_SQL),
