@@ -127,9 +127,8 @@ def listing_incident_pairs(listings: DataFrame, incidents: DataFrame,
     """Every (listing id, objectid) within ``km``, with the distance.
 
     The output itself is large near a hot point: every listing near it pairs
-    with every report there. The join is keyed by grid cell; adaptive
-    execution splits an oversized cell partition of the incident side into
-    several tasks, each joined with the (small) listing rows of that cell.
+    with every report there. The join is keyed by grid cell and deals the
+    reports of each cell over several tasks.
     """
     return radius_join(listings.select("id", *_POINT),
                        incidents.select("objectid", *_POINT), km)

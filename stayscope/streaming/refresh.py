@@ -7,20 +7,22 @@ touches only what a batch changes:
 
 * ``listings``  current listings (newest usable scrape per id);
 * ``totals``    per current listing: business count, star sum, incident count;
+* ``features``  the feature table itself;
+* ``changes``   the new totals of the listings that the step touched;
 * ``seen``      objectids already counted (repeats across batches add nothing);
 * ``points``    incident counts per distinct point.
 
 A scrape batch re-derives the totals of the listings it changed (new, or
 moved to a newer scrape) from the static business points and the incident
 points. An incident batch adds the counts of its new distinct points to the
-listings within range. The feature table is the totals joined to the current
-listings, keeping listings with both counts above zero.
+listings within range. Either way the touched listings' rows are replaced in the
+totals and in the feature table, by id, and all other rows stay as they are.
 
 Incident-sized state is append-only: an incident batch writes only its new
 objectids and its new point counts, under ``<table>/step=<n>``, so a batch
 costs what the batch holds rather than what all earlier batches held.
-Listing-sized state (``listings``, ``totals``) is rewritten by the steps
-that change it. Each step then appends one row to ``root/log`` naming the
+Listing-sized state (``listings``, ``totals``, ``features``) is rewritten by the
+steps that change it. Each step then appends one row to ``root/log`` naming the
 tables it wrote; reads only see steps in the log, so a step that stopped
 half way is simply redone on restart, and a batch key already in the log is
 skipped. Reading state back from storage also cuts the lineage between steps.
@@ -43,6 +45,7 @@ from stayscope.plans.features import (
     incident_points,
     totals_from_points,
 )
+from stayscope.schemas import FEATURE_SCHEMA
 
 _POINT = ["latitude", "longitude"]
 _LISTING_COLUMNS = ("id", "last_scraped", "latitude", "longitude", "bathrooms", "bedrooms", "beds",
@@ -54,6 +57,8 @@ _SCHEMAS = {
                 "bathrooms double, bedrooms double, beds double, review_scores_rating double, "
                 "review_scores_location double, price decimal(12,2)",
     "totals": "id bigint, num_businesses bigint, stars_sum double, num_crimes bigint",
+    "changes": "id bigint, num_businesses bigint, stars_sum double, num_crimes bigint",
+    "features": FEATURE_SCHEMA,
     "seen": "objectid bigint",
     "points": "latitude double, longitude double, n_crimes bigint",
 }
@@ -98,8 +103,7 @@ class FeatureRefresh:
         if not steps:
             return self.spark.createDataFrame([], _SCHEMAS[name])
         if name not in _APPENDED:
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(
-                f"{self.root}/{name}/step={steps[-1]}")
+            return self._step_table(name, steps[-1])
         parts = (self.spark.read.schema(_SCHEMAS[name] + ", step int")
                  .parquet(f"{self.root}/{name}")
                  .where(F.col("step").isin(steps)).drop("step"))
@@ -107,14 +111,34 @@ class FeatureRefresh:
             return parts.groupBy(*_POINT).agg(F.sum("n_crimes").cast("long").alias("n_crimes"))
         return parts
 
-    def _commit(self, batch_key: str, tables: dict[str, DataFrame]) -> None:
+    def _step_table(self, name: str, step: int) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.root}/{name}/step={step}")
+
+    def _replaced(self, name: str, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        """A state table with the rows of the given ids replaced."""
+        return self.state(name).join(ids, "id", "left_anti").unionByName(rows)
+
+    def _merge(self, batch_key: str, changes: DataFrame, tables: dict[str, DataFrame]) -> None:
+        """Commits a step: new totals of some listings, and the other tables it changes."""
+        step = self.last_step() + 1
+        for name, df in {"changes": changes, **tables}.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
+        changes = self._step_table("changes", step)
+        listings = self._step_table("listings", step) if "listings" in tables else self.state("listings")
+        touched = changes.select("id")
+        fresh = features_from_totals(listings.join(touched, "id", "left_semi"), changes, how="inner")
+        merged = {"totals": self._replaced("totals", changes, touched), "features": self._replaced("features", fresh, touched)}
+        self._commit(batch_key, merged, written=("changes", *tables))
+
+    def _commit(self, batch_key: str, tables: dict[str, DataFrame], written: tuple[str, ...] = ()) -> None:
         step = self.last_step() + 1
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/step={step}")
-        entry = self.spark.createDataFrame([(step, batch_key, ",".join(tables))],
+        names = (*written, *tables)
+        entry = self.spark.createDataFrame([(step, batch_key, ",".join(names))],
                                            "step int, batch string, tables string")
         entry.write.mode("append").parquet(f"{self.root}/log")
-        self._log[batch_key] = (step, tuple(tables))
+        self._log[batch_key] = (step, names)
 
     # ------------------------------------------------------------ batches
 
@@ -135,8 +159,7 @@ class FeatureRefresh:
                          F.coalesce("num_businesses", F.lit(0)).cast("long").alias("num_businesses"),
                          "stars_sum",
                          F.coalesce("num_crimes", F.lit(0)).cast("long").alias("num_crimes")))
-        totals = self.state("totals").join(changed.select("id"), "id", "left_anti").unionByName(fresh)
-        self._commit(batch_key, {"listings": merged, "totals": totals})
+        self._merge(batch_key, fresh, {"listings": merged})
         return True
 
     def add_incidents(self, batch_key: str, reports: DataFrame) -> bool:
@@ -151,12 +174,9 @@ class FeatureRefresh:
             delta_points.select(*_POINT, F.lit(0).cast("long").alias("n_businesses"),
                                 F.lit(None).cast("double").alias("stars_sum"), "n_crimes"),
             self.km).select("id", F.col("num_crimes").alias("added"))
-        totals = (self.state("totals").join(delta, "id", "left")
-                  .select("id", "num_businesses", "stars_sum",
-                          (F.col("num_crimes") + F.coalesce("added", F.lit(0))).cast("long")
-                          .alias("num_crimes")))
-        self._commit(batch_key, {"seen": new.select("objectid"), "points": delta_points,
-                                 "totals": totals})
+        changes = self.state("totals").join(delta, "id").select(
+            "id", "num_businesses", "stars_sum", (F.col("num_crimes") + F.col("added")).cast("long").alias("num_crimes"))
+        self._merge(batch_key, changes, {"seen": new.select("objectid"), "points": delta_points})
         return True
 
     # ------------------------------------------------------------ results
@@ -165,8 +185,8 @@ class FeatureRefresh:
         return self.state("listings")
 
     def feature_table(self) -> DataFrame:
-        """The inner feature table of the current state."""
-        return features_from_totals(self.state("listings"), self.state("totals"), how="inner")
+        """The standing feature table."""
+        return self.state("features")
 
 
 def merge_newest(standing: DataFrame | None, delivered: DataFrame) -> DataFrame:
