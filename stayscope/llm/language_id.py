@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm import gru
@@ -21,9 +21,8 @@ from stayscope.llm.shared import fold_of, map_batches, small_batches, with_field
 from stayscope.sources.tables import read_table
 
 UNDETERMINED = "und"
-#: The classifier learns from about so many labelled documents of each language,
-#: and from so many of their words, the most frequent first.
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 400, 20_000
+#: The classifier learns from all words of about so many labelled documents of each language.
+SAMPLE_DOCUMENTS = 400
 HIDDEN, TRAINING_STEPS, BATCH_WORDS = 16, 300, 256
 #: Longer words are read in pieces of this many bytes.
 PIECE = 16
@@ -143,9 +142,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          pa.schema([("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())]))
 
 
-def labelled_words(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
-                   words: int = SAMPLE_WORDS) -> dict[str, Counter]:
-    """Word counts by language from a hash sample of the labelled documents: at most ``words`` of each."""
+def labelled_words(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> dict[str, Counter]:
+    """Word counts by language from a hash sample of about ``documents`` labelled documents of each."""
     docs = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
     found = {row.lang: row["count"] for row in docs.groupBy("lang").count().collect()}
     if not found:
@@ -155,9 +153,8 @@ def labelled_words(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     sample = docs.filter(chance < share[F.col("lang")]).select("lang", "text")
     counts = (map_batches(sample, _word_counts, "lang string, word binary, n long")
               .groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     examples: dict[str, Counter] = {}
-    for row in counts.withColumn("rank", rank).filter(F.col("rank") <= words).collect():
+    for row in counts.orderBy("lang", "word").collect():
         examples.setdefault(row.lang, Counter())[bytes(row.word)] = row.n
     return examples
 
