@@ -18,12 +18,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.llm.shared import map_batches, small_batches, stored, with_fields
+from stayscope.llm.shared import free_name, map_batches, small_batches, stored, with_fields
 from stayscope.sources.tables import read_table
 
 #: Shorter repeated passages stay, unless they are a line of so many words.
 WINDOW_LINES, LONG_LINE_WORDS = 2, 50
 CHUNK_BYTES = 4_000_000
+#: Parts that the windows of each fingerprint are dealt into, as one line may stand in a large share of all texts.
+PARTS = 8
 
 
 def _windows(size: int, words: int):
@@ -65,13 +67,16 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES, words: int = LON
     windows = stored(map_batches(
         docs.select("doc_id", "text", F.xxhash64("text").alias("body")), _windows(size, words),
         f"doc_id {kind}, body long, first long, last long, place long, fingerprint long, content long"), "line-windows")
+    part = F.pmod(F.xxhash64("doc_id", "body", "first"), F.lit(PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
     # One fingerprint may serve several windows of a text, so its places are counted, not its windows.
     at = F.struct("doc_id", "body", "place")
     several = windows.groupBy("fingerprint").agg(F.min(at).alias("a"), F.max(at).alias("b")).filter("a != b")
-    met = windows.join(several.select("fingerprint"), "fingerprint")
+    met = windows.withColumn("part", part).join(several.select("fingerprint", parts.alias("part")), ["fingerprint", "part"])
     position = F.struct("doc_id", "body", "first")
-    earliest = met.groupBy("fingerprint", "content").agg(F.min(position).alias("earliest"))
-    return (met.join(earliest, ["fingerprint", "content"]).filter(position > F.col("earliest"))
+    earliest = (met.groupBy("fingerprint", "content").agg(F.min(position).alias("earliest"), F.max(position).alias("latest"))
+                .filter("earliest != latest").select("fingerprint", "content", "earliest", parts.alias("part")))
+    return (met.join(earliest, ["fingerprint", "content", "part"]).filter(position > F.col("earliest"))
             .select("doc_id", "body", "first", "last"))
 
 
@@ -85,17 +90,18 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, words: int
     id and text are one document and treated alike. A null text stays null; a
     text of repeats only becomes empty.
     """
+    own_id, own_body, own_windows = (free_name(docs, name) for name in ("removed_id", "removed_body", "removed_windows"))
     removed = (repeated_windows(docs, size, words).groupBy("doc_id", "body")
-               .agg(F.collect_set(F.struct("first", "last")).alias("removed_windows"))
-               .withColumnsRenamed({"doc_id": "removed_id", "body": "removed_body"}))
+               .agg(F.collect_set(F.struct("first", "last")).alias(own_windows))
+               .withColumnsRenamed({"doc_id": own_id, "body": own_body}))
     names, schema = with_fields(docs, "n_lines long, n_removed long")
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(F.col("removed_id"))
-                       & (F.xxhash64(docs["text"]) == F.col("removed_body")), "left").drop("removed_id", "removed_body")
+    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed[own_id])
+                       & (F.xxhash64(docs["text"]) == removed[own_body]), "left").drop(own_id, own_body)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", CHUNK_BYTES):
             texts, counts, gone = [], [], []
-            for text, windows in zip(batch["text"].to_pylist(), batch["removed_windows"].to_pylist()):
+            for text, windows in zip(batch["text"].to_pylist(), batch[own_windows].to_pylist()):
                 lines = text.split("\n") if text is not None else []
                 repeated = {i for w in windows or () for i in range(w["first"], w["last"] + 1)}
                 texts.append("\n".join(line for i, line in enumerate(lines) if i not in repeated)
@@ -106,7 +112,7 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, words: int
                    "n_removed": pa.array(gone, pa.int64())}
             yield pa.RecordBatch.from_arrays([own[n] if n in own else batch[n] for n in schema.names], schema.names)
 
-    return map_batches(joined.select(*names, "removed_windows"), cut, schema)
+    return map_batches(joined.select(*names, own_windows), cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

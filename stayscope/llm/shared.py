@@ -59,6 +59,14 @@ def with_fields(df: DataFrame, ddl: str) -> tuple[list[str], StructType]:
     return [field.name for field in kept], StructType([*kept, *new])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, or a longer one if ``df`` has a column of it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package at hand on every executor."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm.components import connected
-from stayscope.llm.shared import byte_texts, map_batches, small_batches, stored
+from stayscope.llm.shared import byte_texts, free_name, map_batches, small_batches, stored
 from stayscope.sources.tables import read_table
 
 SHINGLE_WORDS, DISTANCE, SEED = 4, 4, 42
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
 
 def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """The rows of ``docs`` that stand for their groups: one of each, with the smallest doc_id."""
-    keys = {"row_a": F.xxhash64("doc_id", "text"), "row_b": F.xxhash64("text", "doc_id")}
+    keys = {free_name(docs, "row_a"): F.xxhash64("doc_id", "text"), free_name(docs, "row_b"): F.xxhash64("text", "doc_id")}
     groups = grouped(docs.select("doc_id", "text", *(key.alias(name) for name, key in keys.items())), words, distance)
     best = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys)).alias("best"))

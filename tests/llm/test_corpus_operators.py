@@ -303,12 +303,35 @@ def test_derived_records_refer_to_their_source(spark, tmp_path):
 
 def test_later_repeats_of_lines_go(spark, empty):
     rows = [(1, "a\nb\nc"), (2, "x\na\nb\n\nc\ny"), (3, "b\nq\nb"), (4, "a\nb\nc"), (5, None), (6, "z\nz\nz"), (7, ""), (None, "k\nl"), (8, "k\nl\nm")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit("clash"))
-    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"n_lines": F.lit("clash"), "removed_windows": F.lit("own"), "removed_id": F.lit(1)})
+    cut = line_dedup.remove_repeated_lines(docs)
+    assert cut.filter("removed_windows = 'own' AND removed_id = 1").count() == len(rows)
+    got = {r.doc_id: r.text for r in cut.collect()}
     assert got == {1: "a\nb\nc", 2: "x\ny", 3: "b\nq\nb", 4: "", 5: None, 6: "z", 7: "", None: "k\nl", 8: "m"}
     assert line_dedup.remove_repeated_lines(empty.select("doc_id", "text")).count() == 0
 
 
+def test_lines_equal_a_plain_search_for_repeated_pairs(spark):
+    rng = random.Random(8)
+    rows = [(i, "\n".join(rng.choices("abcdefghijklmnop", k=rng.randint(0, 12)))) for i in range(150)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            gone |= {at, at + 1} if pair in seen else set()
+            seen.add(pair)
+        expected[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == expected
+
+
+def test_one_of_each_group_keeps_its_columns(spark):
+    docs = spark.createDataFrame([(i, f"some words {i // 2} of a text", "own") for i in range(6)], "doc_id long, text string, row_a string")
+    kept = simhash.keep_one_each(docs)
+    assert kept.columns == docs.columns and {(r.doc_id, r.row_a) for r in kept.collect()} <= {(i, "own") for i in (0, 2, 4)}
+
+
 def test_later_repeats_of_a_long_line_go(spark):
     long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(49))
     rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, long), (4, f"{short}\ne"), (5, short), (6, f"{long}\nb"), (7, f"{long} x")]
