@@ -304,9 +304,9 @@ def test_derived_records_refer_to_their_source(spark, tmp_path):
 def test_later_repeats_of_lines_go(spark, empty):
     rows = [(1, "a\nb\nc"), (2, "x\na\nb\n\nc\ny"), (3, "b\nq\nb"), (4, "a\nb\nc"), (5, None), (6, "z\nz\nz"), (7, ""), (None, "k\nl"), (8, "k\nl\nm")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
-        {"n_lines": F.lit("clash"), "removed_windows": F.lit("own"), "removed_id": F.lit(1)})
-    cut = line_dedup.remove_repeated_lines(docs)
-    assert cut.filter("removed_windows = 'own' AND removed_id = 1").count() == len(rows)
+        {"n_lines": F.lit("clash"), "removed_runs": F.lit("own"), "removed_id": F.lit(1)})
+    cut = line_dedup.remove_repeated_lines(docs, words=2)
+    assert cut.filter("removed_runs = 'own' AND removed_id = 1").count() == len(rows)
     got = {r.doc_id: r.text for r in cut.collect()}
     assert got == {1: "a\nb\nc", 2: "x\ny", 3: "b\nq\nb", 4: "", 5: None, 6: "z", 7: "", None: "k\nl", 8: "m"}
     assert line_dedup.remove_repeated_lines(empty.select("doc_id", "text")).count() == 0
@@ -323,7 +323,31 @@ def test_lines_equal_a_plain_search_for_repeated_pairs(spark):
             seen.add(pair)
         expected[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == expected
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs, words=2).collect()} == expected
+
+
+def test_repeated_passages_go_whole_and_nothing_else(spark):
+    # Made-up lines of one to nine words; every second text holds a passage of an earlier one.
+    rng, words, texts = random.Random(9), 12, []
+    for i in range(240):
+        lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 9))]
+        if i % 2:
+            source = texts[rng.randrange(i)]
+            at = rng.randint(0, len(source))
+            lines[1:1] = source[at:at + rng.randint(1, 7)]
+        texts.append(lines)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs, words).collect()}
+    earlier, shortened = set(), 0
+    for i, lines in enumerate(texts):
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+        repeated = [(a, b) for a, b in runs if tuple(lines[a:b]) in earlier]
+        sure = {at for a, b in repeated if len(" ".join(lines[a:b]).split()) >= words for at in range(a, b)}
+        kept = [line for at, line in enumerate(lines) if at not in sure]
+        assert got[i] == "\n".join(kept), i
+        shortened += len(sure) > 0
+        earlier |= {tuple(lines[a:b]) for a, b in runs}
+    assert shortened > 20
 
 
 def test_one_of_each_group_keeps_its_columns(spark):
