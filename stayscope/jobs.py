@@ -26,6 +26,7 @@ from stayscope.plans import (
     local_model,
     maps,
     profile,
+    recent,
     replay,
     scoring,
     search,
@@ -363,6 +364,11 @@ def saved_search_alerts(spark: SparkSession, data_dir: str, folder: str | None =
                              cleaned_businesses(spark, data_dir), _dated_incidents(spark, data_dir), f"{folder}/alerts")
 
 
+def recent_incidents_per_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing and scrape: incidents within 2 km reported in the 90 days before."""
+    return recent.recent_incidents(cleaned_listings(spark, data_dir), _dated_incidents(spark, data_dir))
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model input: the range in training and the requests outside it."""
     return profile.feature_drift(feature_table(spark, data_dir),

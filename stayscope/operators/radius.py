@@ -140,9 +140,12 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
                 left_lat: str = "latitude", left_lon: str = "longitude",
                 right_lat: str = "latitude", right_lon: str = "longitude",
                 distance_col: str = "distance_km",
-                radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+                radius_km: float = EARTH_RADIUS_KM, also: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of every left row with every right row within ``km``.
 
+    ``also`` names columns of both sides that must be equal too; they join the
+    keys, so rows that differ there never meet.
+
     The output has the left columns without the left coordinates, the right
     columns without the right coordinates, and ``distance_col``. Column names
     other than the coordinates must not clash between the sides. Rows with a
@@ -151,7 +154,7 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
     """
     grid = Grid(km, radius_km)
     l_payload = [c for c in left.columns if c not in (left_lat, left_lon)]
-    r_payload = [c for c in right.columns if c not in (right_lat, right_lon)]
+    r_payload = [c for c in right.columns if c not in (right_lat, right_lon, *also)]
     clash = set(l_payload) & set(r_payload)
     if clash:
         raise ValueError(f"columns on both sides of the radius join: {sorted(clash)}")
@@ -163,12 +166,12 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, *,
         _unit_vector("_l", "_llat", "_llon"))
 
     r_points = (right.where(_usable(F.col(right_lat), F.col(right_lon)))
-                .select(*r_payload, F.col(right_lat).alias("_rlat"),
+                .select(*r_payload, *also, F.col(right_lat).alias("_rlat"),
                         F.col(right_lon).alias("_rlon")))
     r_cells = grid.home_cell(r_points, "_rlat", "_rlon").withColumns(
         _unit_vector("_r", "_rlat", "_rlon"))
 
-    keys, parts = [_ROW, _COL, _SALT], _shuffle_partitions(left)
+    keys, parts = [_ROW, _COL, _SALT, *also], _shuffle_partitions(left)
     l_cells = l_cells.withColumn(_SALT, F.explode(F.array(*map(F.lit, range(SALTS)))))
     r_cells = r_cells.withColumn(
         _SALT, F.pmod(F.xxhash64(*r_payload, "_rlat", "_rlon"), F.lit(SALTS)).cast("int"))

@@ -239,10 +239,13 @@ def _required_checks(incidents: DataFrame) -> list[tuple[str, Column]]:
     return [(name, _present(name, types[name])) for name in INCIDENT_REQUIRED]
 
 
-def clean_incidents(incidents: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+def clean_incidents(incidents: DataFrame, also: tuple[str, ...] = (),
+                    keys: tuple[str, ...] = ("objectid",)) -> DataFrame:
     """Incident reports whose nine used fields are present, one row per objectid.
 
-    ``also`` names further columns to keep.
+    ``also`` names further columns to keep. Copies of a report are equal
+    throughout, so ``keys`` may add a stream's event time, with which the
+    stream forgets old reports.
 
     Text is not trimmed, division 'NSA' and coordinates (0, 0) stay, and late
     reports are kept. ``lat``/``long`` become ``latitude``/``longitude``.
@@ -250,7 +253,7 @@ def clean_incidents(incidents: DataFrame, also: tuple[str, ...] = ()) -> DataFra
     checks = _required_checks(incidents)
     complete = reduce(lambda a, b: a & b, [c for _, c in checks]) & F.col("objectid").isNotNull()
     return (incidents.where(complete)
-            .dropDuplicates(["objectid"])
+            .dropDuplicates([*keys])
             .select(*[F.col(c) for c in CLEAN_INCIDENT_COLUMNS[:7]],
                     F.col("lat").alias("latitude"), F.col("long").alias("longitude"), *also))
 

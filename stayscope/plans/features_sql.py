@@ -11,6 +11,7 @@ from stayscope.functions.geo import haversine_sql
 from stayscope.plans.cleaning_sql import (
     CLEAN_BUSINESSES_CTE,
     CLEAN_INCIDENTS_CTE,
+    CLEAN_LISTINGS_CTE,
     CURRENT_LISTINGS_CTE,
 )
 
@@ -122,6 +123,24 @@ INCIDENT_TREND_SQL = (
     "AS previous_year_crimes, a.num_crimes - coalesce(b.num_crimes, 0) AS change FROM y a "
     "LEFT JOIN y b ON b.id = a.id AND b.occurrenceyear = a.occurrenceyear - 1")
 
+# recent_incidents_per_scrape: incidents within 2 km reported in the 90 days before each scrape.
+RECENT_INCIDENTS_SQL = (
+    f"WITH {CLEAN_LISTINGS_CTE}, {CLEAN_INCIDENTS_CTE}, told AS (SELECT DISTINCT c.latitude, c.longitude, objectid, "
+    "i.reporteddate FROM clean_i c JOIN incidents i USING (objectid)), "
+    f"near AS (SELECT l.id, l.last_scraped, count(*) AS n FROM clean_l l JOIN told i ON {_near('l', 'i')} "
+    "AND i.reporteddate < CAST(l.last_scraped AS TIMESTAMPTZ) "
+    "AND i.reporteddate >= CAST(l.last_scraped - 90 AS TIMESTAMPTZ) GROUP BY ALL) "
+    "SELECT l.id, l.last_scraped, CAST(coalesce(n, 0) AS BIGINT) AS num_recent_crimes "
+    "FROM clean_l l LEFT JOIN near USING (id, last_scraped)")
+
+# stream_incident_periods: incidents within 2 km per period of 30 days that ended 30 days before the newest report.
+INCIDENT_PERIODS_SQL = (
+    f"WITH {CURRENT_LISTINGS_CTE}, {CLEAN_INCIDENTS_CTE}, told AS (SELECT DISTINCT c.latitude, c.longitude, objectid, "
+    "i.reporteddate, floor(epoch(i.reporteddate) / 2592000) AS period FROM clean_i c JOIN incidents i USING (objectid)) "
+    "SELECT l.id, CAST(make_timestamp(CAST(i.period * 2592000000000 AS BIGINT)) AS DATE) AS period_start, "
+    f"CAST(count(*) AS BIGINT) AS num_crimes FROM cur l JOIN told i ON {_near('l', 'i')} "
+    "WHERE (i.period + 2) * 2592000 <= (SELECT max(epoch(reporteddate)) FROM told) GROUP BY ALL")
+
 # nearest_food_businesses: the five nearest open businesses of every current listing.
 NEAREST_FOOD_SQL = (
     f"WITH {CURRENT_LISTINGS_CTE}, {CLEAN_BUSINESSES_CTE}, ranked AS (SELECT l.id, "

@@ -64,6 +64,8 @@ CASES = [
     (jobs.neighbourhood_price_grid, maps_sql.PRICE_GRID_SQL),
     (jobs.incident_trend_per_listing, features_sql.INCIDENT_TREND_SQL),
     (jobs.nearest_food_businesses, features_sql.NEAREST_FOOD_SQL),
+    (jobs.recent_incidents_per_scrape, features_sql.RECENT_INCIDENTS_SQL),
+    (stream_jobs.stream_incident_periods, features_sql.INCIDENT_PERIODS_SQL),
     (jobs.saved_search_alerts, search_sql.SEARCH_ALERTS_SQL),
     (stream_jobs.listing_price_history, history.PRICE_HISTORY_SQL),
     (stream_jobs.stream_clean_incidents, cleaning_sql.CLEAN_INCIDENTS_SQL),

@@ -7,6 +7,8 @@ job from its checkpoint. The final result must equal the batch job's.
 
 from __future__ import annotations
 
+import math
+import operator
 import os
 
 import pytest
@@ -14,9 +16,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stayscope import jobs
-from stayscope.plans import cleaning, features, scoring, training
+from stayscope.plans import cleaning, features, maps, scoring, training
 from stayscope.sources.tables import read_table
 from stayscope.streaming import incremental
+from stayscope.streaming import jobs as stream_jobs
 from stayscope.streaming.refresh import FeatureRefresh, upsert_deliveries
 from stayscope.streaming.sources import stream_listing_files, stream_parquet
 
@@ -72,6 +75,38 @@ def test_incident_counts_stream_restart(spark, odd_dir, tmp_path):
     assert _rows(streamed) == _rows(expected)
 
 
+def test_incident_periods_stream_restart(spark, odd_dir, tmp_path):
+    """Periods settle one by one, over restarts, and reports that repeat years later change nothing."""
+    landing, out, cp = (str(tmp_path / x) for x in ("landing", "out", "cp"))
+    _, later = _incident_batches(spark, odd_dir, landing)
+    source = lambda: stream_parquet(spark, landing + "/*", max_files_per_trigger=1)
+    incremental.start_incident_periods(source(), out, cp).awaitTermination()
+    early = spark.read.parquet(out).count()
+    for name, df in later:
+        _land(df, landing, name)
+    incremental.start_incident_periods(source(), out, cp).awaitTermination()
+    assert 0 < early < spark.read.parquet(out).count()
+    streamed = incremental.periods_per_listing(jobs.current_listing_table(spark, odd_dir), spark.read.parquet(out))
+    assert _rows(streamed) == _rows(stream_jobs.stream_incident_periods(spark, odd_dir))
+
+
+def test_merged_price_percentiles_hold_their_share_of_prices(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    prices = {}
+    for row in cleaning.clean_listings(read_table(spark, folder, "listings")).collect():
+        if row.latitude is not None and row.longitude is not None:
+            cell = math.floor((row.latitude + 90) / 0.01), math.floor((row.longitude + 180) / 0.01)
+            prices.setdefault(cell, []).append(float(row.price))
+    found = stream_jobs.neighbourhood_price_percentiles(spark, folder).collect()
+    assert len(found) == len(prices)
+    for row in found:
+        asked = prices[math.floor((row.cell_latitude + 90) / 0.01), math.floor((row.cell_longitude + 180) / 0.01)]
+        assert row.prices_seen == len(asked)
+        for name, share in maps.PRICE_SHARES.items():
+            below, upto = (sum(test(price, row[name]) for price in asked) / len(asked) for test in (operator.lt, operator.le))
+            assert below - 0.03 <= share <= upto + 0.03
+
+
 def test_listing_files_stream_restart(spark, odd_dir, tmp_path):
     landing, out, bad, cp = (str(tmp_path / x) for x in ("landing", "out", "bad", "cp"))
     lines = read_table(spark, odd_dir, "listing_lines")
