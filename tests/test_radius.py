@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import haversine_km
-from stayscope.operators.radius import radius_join, within_of_point
+from stayscope.operators.radius import radius_join, radius_sums, within_of_point
 
 
 def _brute(left, right, km):
@@ -43,6 +43,21 @@ def test_radius_join_equals_brute_force(spark, lat_range, lon_range, km):
     assert set(pairs) == _brute(left, right, km)
 
 
+@pytest.mark.parametrize("lat_range, lon_range, km", [
+    ((43.64, 43.68), (-79.42, -79.36), 4.0),
+    ((-0.02, 0.02), (179.98, 180.02), 4.0),
+    ((89.97, 90.0), (-180.0, 180.0), 4.0),
+])
+def test_sums_equal_those_over_pairs_with_far_fewer_rows(spark, lat_range, lon_range, km):
+    left = spark.createDataFrame(_points(40, 6, lat_range, lon_range), "lid long, latitude double, longitude double")
+    right = (spark.createDataFrame(_points(40000, 7, lat_range, lon_range), "rid long, latitude double, longitude double")
+             .select("latitude", "longitude", F.pmod("rid", F.lit(2)).alias("kind"), F.col("rid").alias("weight")))
+    pairs, parts = radius_join(left, right, km), radius_sums(left, right, km, ("weight",))
+    expected, got = ({tuple(row) for row in df.groupBy("lid", "kind").agg(F.sum("weight")).collect()} for df in (pairs, parts))
+    assert got == expected and len(got) == 80
+    assert parts.count() * 2 < pairs.count()
+
+
 def test_radius_join_edges_and_nulls(spark):
     left = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 0.0), (3, float("nan"), 1.0)],
                                  "lid long, latitude double, longitude double")
