@@ -58,6 +58,16 @@ def test_sums_equal_those_over_pairs_with_far_fewer_rows(spark, lat_range, lon_r
     assert parts.count() * 2 < pairs.count()
 
 
+def test_sums_come_as_one_row_and_only_from_points_in_reach(spark):
+    left = spark.createDataFrame([(1, 43.65, -79.4), (2, 43.65, -79.2), (3, 43.0, -79.4)], "lid long, latitude double, longitude double")
+    near = [(43.65 + i * 1e-5, -79.4 + j * 1e-5, 0.5) for i in range(-20, 20) for j in range(-20, 20)]
+    right = spark.createDataFrame([*near, (43.65, -79.43, float("nan")), (43.65, -79.2, float("nan"))],
+                                  "latitude double, longitude double, weight double")
+    rows = {row.lid: row.weight for row in radius_sums(left, right, 2.0, ("weight",)).collect()}
+    assert radius_sums(left, right, 2.0, ("weight",)).count() == 2
+    assert rows[1] == 800.0 and rows[2] != rows[2] and 3 not in rows
+
+
 def test_radius_join_edges_and_nulls(spark):
     left = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 0.0), (3, float("nan"), 1.0)],
                                  "lid long, latitude double, longitude double")
