@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stayscope import jobs
+from stayscope.operators.radius import radius_sums
 from stayscope.plans import cleaning, features, profile, scoring, training
 
 
@@ -199,3 +200,17 @@ def test_listing_estimates_follow_the_linear_model(spark, small_dir, tmp_path):
         assert got == pytest.approx(float(scaled @ weights), rel=1e-9, abs=1e-9)
         assert estimates[request_id]["price_gap"] == pytest.approx(
             estimates[request_id]["price"] - got, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("job", [jobs.listing_price_estimates])
+def test_surroundings_are_searched_once_for_learning_and_pricing(spark, tiny_dir, monkeypatch, job):
+    searches = []
+
+    def counted(*args, **kwargs):
+        searches.append(args)
+        return radius_sums(*args, **kwargs)
+
+    monkeypatch.setattr(features, "radius_sums", counted)
+    monkeypatch.setattr(scoring, "radius_sums", counted)
+    assert job(spark, tiny_dir).count() > 0
+    assert len(searches) == 1
