@@ -202,7 +202,7 @@ def test_listing_estimates_follow_the_linear_model(spark, small_dir, tmp_path):
             estimates[request_id]["price"] - got, rel=1e-9, abs=1e-9)
 
 
-@pytest.mark.parametrize("job", [jobs.listing_price_estimates, jobs.predict_request_prices])
+@pytest.mark.parametrize("job", [jobs.listing_price_estimates, jobs.predict_request_prices, jobs.price_requests_gradient_model])
 def test_surroundings_are_searched_once_for_learning_and_pricing(spark, tiny_dir, monkeypatch, job):
     searches = []
 
