@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.geo import haversine_km
 from stayscope.operators.radius import radius_join, radius_sums, within_of_point
+from stayscope.plans import features
 
 
 def _brute(left, right, km):
@@ -98,3 +99,20 @@ def test_within_of_point(spark):
     d = haversine_km(F.lit(43.6532), F.lit(-79.3832), F.col("latitude"), F.col("longitude"))
     expected = {r["rid"] for r in df.where(d <= 2.0).collect()}
     assert got == expected and got
+
+
+def test_places_with_a_point_close_by_are_not_searched_for_one(spark, monkeypatch):
+    searched = []
+
+    def seen(left, *args, **kwargs):
+        searched.append(left.count())
+        return radius_sums(left, *args, **kwargs)
+
+    monkeypatch.setattr(features, "radius_sums", seen)
+    rows = [*_points(200, 8, (43.651, 43.655), (-79.401, -79.397)), (900, 43.668, -79.399), (901, 43.8, -79.4), (902, 43.8, -79.0)]
+    listings = spark.createDataFrame([(*row, 50.0) for row in rows], "id long, latitude double, longitude double, price double")
+    businesses = spark.createDataFrame([(43.653, -79.399, 4.0), (43.8, -79.024, 3.0), (43.653, -79.399, 2.0)],
+                                       "latitude double, longitude double, stars double")
+    alone = features.listings_without_businesses(listings, businesses)
+    assert {row.id for row in alone.collect()} == {901}
+    assert len(searched) == 1 and searched[0] < 100
