@@ -1,41 +1,32 @@
 """Incidents near a listing in the time before each of its scrapes.
 
-Places join by grid cell and time by period: a scrape looks into the one or two
-periods that its days reach, so reports of other years never meet it.
+Reports are counted per place for each scrape date whose days they fall into. A
+listing then adds up the counts of its own scrape date within the radius, so no pair
+of a listing and a report is made.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.geo import NEIGHBOURHOOD_KM
-from stayscope.operators.radius import radius_join
+from stayscope.operators.radius import radius_sums
 
 RECENT_DAYS = 90
 
 
-def _day_number(date: Column) -> Column:
-    return F.datediff(date, F.lit("1970-01-01").cast("date"))
-
-
 def recent_incidents(scrapes: DataFrame, incidents: DataFrame, days: int = RECENT_DAYS,
                      km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """(id, last_scraped, num_recent_crimes): reports within ``km`` in the ``days`` days before each scrape.
 
     ``scrapes``: cleaned listings, one row per id and date; ``incidents``: cleaned
     ones with their ``reporteddate``. The day of the scrape itself doesn't count.
-    Reports of one place and day are counted before the join.
     """
-    reports = (incidents.withColumn("day", _day_number(F.to_date("reporteddate")))
-               .groupBy("latitude", "longitude", "day").agg(F.count(F.lit(1)).alias("reports"))
-               .withColumn("period", F.floor(F.col("day") / days)))
-    scraped = _day_number(F.col("last_scraped"))
-    asked = scrapes.select(
-        "id", "last_scraped", "latitude", "longitude", scraped.alias("until"),
-        F.explode(F.sequence(F.floor((scraped - days) / days), F.floor((scraped - 1) / days))).alias("period"))
-    near = (radius_join(asked, reports, km, also=("period",))
-            .where((F.col("day") < F.col("until")) & (F.col("day") >= F.col("until") - days))
-            .groupBy("id", "last_scraped").agg(F.sum("reports").alias("found")))
+    before = F.sequence(F.date_sub("last_scraped", days), F.date_sub("last_scraped", 1))
+    counted = scrapes.select("last_scraped").distinct().withColumn("day", F.explode(before))
+    reports = (incidents.groupBy("latitude", "longitude", F.to_date("reporteddate").alias("day")).agg(F.count(F.lit(1)).alias("reports"))
+               .join(counted, "day").groupBy("latitude", "longitude", "last_scraped").agg(F.sum("reports").alias("found")))
+    near = radius_sums(scrapes.select("id", "last_scraped", "latitude", "longitude"), reports, km, ("found",), also=("last_scraped",))
     return scrapes.select("id", "last_scraped").join(near, ["id", "last_scraped"], "left").select(
         "id", "last_scraped", F.coalesce("found", F.lit(0)).cast("long").alias("num_recent_crimes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.geo import haversine_km
 from stayscope.operators.radius import radius_join, radius_sums, within_of_point
-from stayscope.plans import features
+from stayscope.plans import features, recent
 
 
 def _brute(left, right, km):
@@ -116,3 +116,22 @@ def test_places_with_a_point_close_by_are_not_searched_for_one(spark, monkeypatc
     alone = features.listings_without_businesses(listings, businesses)
     assert {row.id for row in alone.collect()} == {901}
     assert len(searched) == 1 and searched[0] < 100
+
+
+def test_recent_incidents_are_counted_without_pairs(spark, monkeypatch):
+    reported = [(43.65 + i * 1e-5, -79.4, day) for i in range(40) for day in ("2017-01-01", "2017-01-02", "2017-04-01", "2017-04-02")]
+    incidents = spark.createDataFrame(reported, "latitude double, longitude double, day string").select(
+        "latitude", "longitude", F.to_timestamp("day").alias("reporteddate"))
+    scrapes = spark.createDataFrame([(1, "2017-04-02", 43.65), (1, "2017-04-03", 43.65), (2, "2017-04-02", 44.0)],
+                                    "id long, day string, latitude double").select(
+        "id", F.to_date("day").alias("last_scraped"), "latitude", F.lit(-79.4).alias("longitude"))
+    found = []
+
+    def seen(*args, **kwargs):
+        found.append(radius_sums(*args, **kwargs))
+        return found[-1]
+
+    monkeypatch.setattr(recent, "radius_sums", seen, raising=False)
+    rows = {(row.id, str(row.last_scraped)): row.num_recent_crimes for row in recent.recent_incidents(scrapes, incidents).collect()}
+    assert rows == {(1, "2017-04-02"): 80, (1, "2017-04-03"): 80, (2, "2017-04-02"): 0}
+    assert [df.count() for df in found] == [2]
